@@ -65,7 +65,12 @@ class RecommenderModel:
     @classmethod
     def fit(cls, e: DataFrame, test_size: float = 0.2, seed: int = 42,
             hot_rows: int = 2_000) -> "RecommenderModel":
-        split = split_ratings(e, test_size, seed)
+        return cls.from_split(split_ratings(e, test_size, seed), hot_rows)
+
+    @classmethod
+    def from_split(cls, split: DataFrame, hot_rows: int = 2_000) -> "RecommenderModel":
+        """Build from enriched rows that already carry a 'train' / 'test' side column."""
+        e = split.drop("side")
         tg = title_genres(e)
         return cls(split=split, train=training_ratings(split), title_genres=tg,
                    genre_sizes=genre_set_sizes(tg), users=user_demographics(e), hot_rows=hot_rows)
