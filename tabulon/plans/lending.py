@@ -546,3 +546,31 @@ LOG_LOST_ITEMS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY item_id) AS BIGINT) AS lost_removed_id, item_id,
        DATE '2024-07-01' AS date_lost_removed
 FROM catalogue WHERE lower(rtrim(current_status)) = 'lost/removed'"""
+APPLY_LOAN_CHANGES_SQL = f"""
+WITH cur AS ({CURRENT_LOANS_SQL}),
+acc AS (SELECT * FROM cur WHERE member_id IN (SELECT member_id FROM members)
+        AND item_id IN (SELECT item_id FROM catalogue)),
+ff AS (SELECT loan_id, min(fine_id) AS fine_id FROM fines GROUP BY loan_id),
+ffa AS (SELECT ff.loan_id, ff.fine_id, f.amount_owed FROM ff JOIN fines f ON f.fine_id = ff.fine_id),
+late AS (SELECT loan_id, overdue_days FROM acc WHERE overdue_days > 0),
+newids AS (SELECT loan_id, (SELECT coalesce(max(fine_id), 0) FROM fines)
+                  + row_number() OVER (ORDER BY loan_id) AS fine_id
+           FROM late WHERE loan_id NOT IN (SELECT loan_id FROM ff)),
+live AS (SELECT l.loan_id, coalesce(ff.fine_id, n.fine_id) AS fine_id,
+                CAST(l.overdue_days * CAST(0.10 AS DECIMAL(19,4)) AS DECIMAL(19,4)) AS amount
+         FROM late l LEFT JOIN ff ON ff.loan_id = l.loan_id LEFT JOIN newids n ON n.loan_id = l.loan_id),
+w AS (SELECT DISTINCT loan_id, member_id, item_id, loan_date, return_date, written_at FROM loans),
+e AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY written_at,
+        return_date IS NULL DESC, return_date, member_id, item_id, loan_date) AS rn FROM w) WHERE rn = 1),
+rel AS (SELECT DISTINCT w.loan_id FROM w WHERE w.return_date IS NOT NULL AND NOT EXISTS (
+          SELECT 1 FROM e WHERE e.loan_id = w.loan_id AND e.written_at = w.written_at
+          AND e.member_id = w.member_id AND e.item_id = w.item_id AND e.loan_date = w.loan_date
+          AND e.return_date = w.return_date)),
+rel_items AS (SELECT DISTINCT a.item_id FROM acc a JOIN rel ON rel.loan_id = a.loan_id)
+SELECT a.loan_id, a.member_id, a.item_id, a.loan_date, a.return_date, a.due_date, a.overdue_days,
+       CASE WHEN a.overdue_days > 0 THEN lv.fine_id ELSE ffa.fine_id END AS fine_id,
+       CASE WHEN a.overdue_days > 0 THEN lv.amount ELSE ffa.amount_owed END AS amount_owed,
+       CASE WHEN a.item_id IN (SELECT item_id FROM rel_items) THEN 'Available'
+            ELSE k.current_status END AS item_status
+FROM acc a LEFT JOIN live lv ON lv.loan_id = a.loan_id LEFT JOIN ffa ON ffa.loan_id = a.loan_id
+JOIN catalogue k ON k.item_id = a.item_id"""
