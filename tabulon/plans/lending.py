@@ -20,6 +20,7 @@ from ..operators.quality import (broken_rules, capitalised, check_domains, check
                                  check_unique, required_and_width_rules, rule_violations,
                                  trimmed_length)
 from ..session import new_run_dir
+from ..sources.snapshot import verify_snapshot, write_snapshot
 from ..sources.tables import scan_table
 
 AS_OF = dt.date(2024, 7, 1)
@@ -574,3 +575,171 @@ SELECT a.loan_id, a.member_id, a.item_id, a.loan_date, a.return_date, a.due_date
             ELSE k.current_status END AS item_status
 FROM acc a LEFT JOIN live lv ON lv.loan_id = a.loan_id LEFT JOIN ffa ON ffa.loan_id = a.loan_id
 JOIN catalogue k ON k.item_id = a.item_id"""
+
+
+# ---- typed loading, snapshots and the nightly run -----------------------------------
+
+
+def _reasons(df: DataFrame, rules: dict[str, Column], extra: list[Column]) -> DataFrame:
+    return df.withColumn("reasons", F.array_compact(F.concat(broken_rules(rules), F.array(*extra))))
+
+
+def _repeated(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Flag rows whose ``expr`` value is held by another distinct row."""
+    counts = df.groupBy(expr.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    flagged = df.withColumn("_v", expr).join(counts.filter(F.col("_c") > 1), "_v", "left")
+    return flagged.withColumn(name, F.col("_c").isNotNull() & F.col("_v").isNotNull()).drop("_v", "_c")
+
+
+def load_library_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Split each lending table into loaded rows and rejected rows with their reasons.
+
+    Rows are read once (identical rows merged, loans reduced to current loans), then
+    rejected for any declared rule, a repeated key or user name, or a parent row that
+    did not load.  Returns per-table 'loaded:<t>' and 'rejected:<t>' frames and a
+    'counts' frame (table_name, rows_read, rows_loaded, rows_rejected).
+    """
+    out, counts, reads = {}, [], []
+    distinct = {"members": tables["members"].distinct(), "catalogue": tables["catalogue"].distinct(),
+                "loans": current_loans(tables["loans"]).drop("due_date", "overdue_days").distinct(),
+                "fines": tables["fines"].distinct()}
+    rules = {t: required_and_width_rules(REQUIRED[t], WIDTHS[t]) for t in distinct}
+    rules["members"].update(member_format_rules())
+    rules["catalogue"].update(catalogue_format_rules())
+    rules["catalogue"].update({f"domain:{c}": in_dom for c, in_dom in (
+        ("item_type", F.lower(F.rtrim(F.col("item_type"))).isin([v.lower() for v in ITEM_TYPES])),
+        ("current_status", F.lower(F.rtrim(F.col("current_status"))).isin([v.lower() for v in ITEM_STATUSES])))})
+    parents = {"loans": [("member_id", "members"), ("item_id", "catalogue")], "fines": [("loan_id", "loans")]}
+    for t in ("members", "catalogue", "loans", "fines"):
+        df = _repeated(distinct[t], F.col(KEYS[t]), "_dup_key")
+        extra = [F.when(F.col("_dup_key"), F.lit("unique:" + KEYS[t]))]
+        if t == "members":
+            df = _repeated(df, user_name_key(F.col("user_name")), "_dup_name")
+            extra.append(F.when(F.col("_dup_name"), F.lit("unique:user_name")))
+        for col, parent in parents.get(t, []):
+            keys = out[f"loaded:{parent}"].select(F.col(KEYS[parent] if parent != "loans" else "loan_id")
+                                                   .alias(col)).distinct().withColumn(f"_has_{col}", F.lit(True))
+            df = df.join(keys, col, "left")
+            extra.append(F.when(F.col(f"_has_{col}").isNull() & F.col(col).isNotNull(), F.lit(f"foreign_key:{col}")))
+        checked = _reasons(df, rules[t], extra)
+        cols = distinct[t].columns
+        out[f"loaded:{t}"] = checked.filter(F.size("reasons") == 0).select(*cols)
+        out[f"rejected:{t}"] = checked.filter(F.size("reasons") > 0).select(
+            F.lit(t).alias("table_name"), F.col(KEYS[t]).alias("row_key"), "reasons")
+        counts.append(checked.agg(F.count_if(F.size("reasons") == 0).alias("rows_loaded"),
+                                  F.count_if(F.size("reasons") > 0).alias("rows_rejected"))
+                      .select(F.lit(t).alias("table_name"), "rows_loaded", "rows_rejected"))
+        reads.append(tables[t].agg(F.count(F.lit(1)).alias("rows_read"))
+                     .select(F.lit(t).alias("table_name"), "rows_read"))
+    loaded_counts, read_counts = counts[0], reads[0]
+    for c, r in zip(counts[1:], reads[1:]):
+        loaded_counts, read_counts = loaded_counts.unionByName(c), read_counts.unionByName(r)
+    out["counts"] = read_counts.join(loaded_counts, "table_name").select(
+        "table_name", "rows_read", "rows_loaded", "rows_rejected")
+    return out
+
+
+def run_load_library_tables(spark, root):
+    loaded = load_library_tables(_tables(spark, root))
+    run = new_run_dir(spark, "library_load")
+    for t in ("members", "catalogue", "loans", "fines"):
+        loaded[f"loaded:{t}"].write.parquet(f"{run}/{t}")
+    quarantine = loaded["rejected:members"]
+    for t in ("catalogue", "loans", "fines"):
+        quarantine = quarantine.unionByName(loaded[f"rejected:{t}"])
+    quarantine.write.parquet(f"{run}/quarantine")
+    loaded["counts"].write.parquet(f"{run}/counts")
+    return spark.read.parquet(f"{run}/counts")
+
+
+SNAPSHOT_TABLES = ("members", "catalogue", "loans", "fines")
+
+
+def run_library_snapshot_manifest(spark, root):
+    """Snapshot the four tables, write the manifest last, and verify a read-back."""
+    folder = new_run_dir(spark, "library_snapshot")
+    write_snapshot(spark, _tables(spark, root), folder)
+    return verify_snapshot(spark, folder, SNAPSHOT_TABLES)
+
+
+def run_library_nightly_batch(spark, root, key: str = DEMO_PASSWORD_KEY):
+    """Load and validate, apply member requests and loan changes, log lost items, then
+    snapshot the next tables and verify them.  Returns one row per step and table."""
+    t = _tables(spark, root)
+    run = new_run_dir(spark, "library_nightly")
+    loaded = load_library_tables(t)
+    loaded["counts"].write.parquet(f"{run}/load_counts")
+    members_out = apply_member_requests(t["members"], _t(spark, root, "member_requests"), key)
+    members_out["members"].write.parquet(f"{run}/members")
+    members_out["rejected"].write.parquet(f"{run}/member_rejects")
+    next_members = spark.read.parquet(f"{run}/members")
+    loans_out = apply_loan_changes(t["loans"], next_members, t["catalogue"], t["fines"])
+    for name in ("loans", "fines", "catalogue", "quarantine"):
+        loans_out[name].write.parquet(f"{run}/{name}")
+    next_catalogue = spark.read.parquet(f"{run}/catalogue")
+    lost = log_lost_items(next_catalogue)
+    lost.write.parquet(f"{run}/lost_removed")
+    snap = {"members": next_members, "catalogue": next_catalogue,
+            "loans": spark.read.parquet(f"{run}/loans"), "fines": spark.read.parquet(f"{run}/fines")}
+    write_snapshot(spark, snap, f"{run}/snapshot")
+    verified = verify_snapshot(spark, f"{run}/snapshot", SNAPSHOT_TABLES)
+    steps = (spark.read.parquet(f"{run}/load_counts")
+             .select(F.lit("load").alias("step"), "table_name", F.col("rows_loaded").alias("rows"),
+                     F.lit(None).cast("boolean").alias("verified")))
+    steps = steps.unionByName(spark.read.parquet(f"{run}/lost_removed").agg(F.count(F.lit(1)).alias("rows"))
+                              .select(F.lit("log_lost_items").alias("step"),
+                                      F.lit("lost_removed").alias("table_name"), "rows",
+                                      F.lit(None).cast("boolean").alias("verified")))
+    steps = steps.unionByName(verified.select(F.lit("snapshot").alias("step"), "table_name",
+                                              F.col("row_count").alias("rows"),
+                                              F.col("matches").alias("verified")))
+    return steps
+
+
+def _load_sql() -> str:
+    def rule_sql(table: str) -> list[str]:
+        tests = [f"{c} IS NOT NULL" for c in REQUIRED[table]]
+        tests += [f"length(rtrim({c})) <= {n}" for c, n in WIDTHS[table].items()]
+        if table == "members":
+            tests += [_cap_sql("first_name"), _cap_sql("last_name"), "rtrim(email_address) LIKE '_%@_%._%'",
+                      "length(rtrim(user_name)) >= 4 AND rtrim(user_name) = lower(rtrim(user_name))",
+                      "length(rtrim(pwd)) >= 8"]
+        if table == "catalogue":
+            tests += ["month(year_of_publication) = 1 AND day(year_of_publication) = 1",
+                      f"lower(rtrim(item_type)) IN ({', '.join(repr(v.lower()) for v in ITEM_TYPES)})",
+                      f"lower(rtrim(current_status)) IN ({', '.join(repr(v.lower()) for v in ITEM_STATUSES)})"]
+        return [f"({t}) IS FALSE" for t in tests]
+
+    def bad(table: str, alias: str, extra: list[str]) -> str:
+        key = KEYS[table]
+        conds = rule_sql(table) + [f"{key} IN (SELECT {key} FROM d_{table} GROUP BY {key} HAVING count(*) > 1)"]
+        return " OR ".join([f"coalesce({c}, false)" for c in conds + extra])
+
+    member_extra = ["lower(rtrim(user_name)) IN (SELECT lower(rtrim(user_name)) FROM d_members "
+                    "GROUP BY 1 HAVING count(*) > 1)"]
+    loan_extra = ["(member_id IS NOT NULL AND member_id NOT IN (SELECT member_id FROM ok_members))",
+                  "(item_id IS NOT NULL AND item_id NOT IN (SELECT item_id FROM ok_catalogue))"]
+    fine_extra = ["(loan_id IS NOT NULL AND loan_id NOT IN (SELECT loan_id FROM ok_loans))"]
+    return f"""
+WITH d_members AS (SELECT DISTINCT * FROM members),
+d_catalogue AS (SELECT DISTINCT * FROM catalogue),
+d_loans AS (SELECT DISTINCT loan_id, member_id, item_id, loan_date, return_date FROM ({CURRENT_LOANS_SQL})),
+d_fines AS (SELECT DISTINCT * FROM fines),
+f_members AS (SELECT *, {bad('members', 'm', member_extra)} AS bad FROM d_members),
+ok_members AS (SELECT * FROM f_members WHERE NOT bad),
+f_catalogue AS (SELECT *, {bad('catalogue', 'c', [])} AS bad FROM d_catalogue),
+ok_catalogue AS (SELECT * FROM f_catalogue WHERE NOT bad),
+f_loans AS (SELECT *, {bad('loans', 'l', loan_extra)} AS bad FROM d_loans),
+ok_loans AS (SELECT * FROM f_loans WHERE NOT bad),
+f_fines AS (SELECT *, {bad('fines', 'f', fine_extra)} AS bad FROM d_fines)
+SELECT 'members' AS table_name, (SELECT count(*) FROM members) AS rows_read,
+       count(*) FILTER (WHERE NOT bad) AS rows_loaded, count(*) FILTER (WHERE bad) AS rows_rejected FROM f_members
+UNION ALL SELECT 'catalogue', (SELECT count(*) FROM catalogue), count(*) FILTER (WHERE NOT bad),
+       count(*) FILTER (WHERE bad) FROM f_catalogue
+UNION ALL SELECT 'loans', (SELECT count(*) FROM loans), count(*) FILTER (WHERE NOT bad),
+       count(*) FILTER (WHERE bad) FROM f_loans
+UNION ALL SELECT 'fines', (SELECT count(*) FROM fines), count(*) FILTER (WHERE NOT bad),
+       count(*) FILTER (WHERE bad) FROM f_fines"""
+
+
+LOAD_LIBRARY_TABLES_SQL = _load_sql()

@@ -90,3 +90,29 @@ def test_member_requests_match_sequential_application(spark, request, which):
         assert stored[want[s][1]]["pwd"] == by_seq[s]["pwd"]
     raw = {r["member_id"]: r["pwd"] for r in out["members"].collect()}
     assert all(raw[want[s][1]] != by_seq[s]["pwd"] for s in updated)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_typed_load_counts_match_reference_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(lending.run_load_library_tables(spark, root), root, lending.LOAD_LIBRARY_TABLES_SQL)
+
+
+def test_snapshot_verifies_and_checksum_detects_changes(spark, odd):
+    from tabulon.sources.snapshot import table_digest
+    result = {r.table_name: r for r in lending.run_library_snapshot_manifest(spark, odd).collect()}
+    assert set(result) == set(lending.SNAPSHOT_TABLES) and all(r.matches for r in result.values())
+    fines = scan_table(spark, odd, "fines")
+    base = table_digest(fines, "f").first().checksum
+    shuffled = table_digest(fines.repartition(5).orderBy(F.rand(3)), "f").first().checksum
+    assert shuffled == base
+    repeated = table_digest(fines.unionByName(fines.limit(1)), "f").first().checksum
+    altered = table_digest(fines.withColumn("amount_owed", F.when(F.col("fine_id") == F.lit(
+        fines.agg(F.min("fine_id")).first()[0]), None).otherwise(F.col("amount_owed"))), "f").first().checksum
+    assert len({base, repeated, altered}) == 3
+
+
+def test_nightly_batch_verifies_its_snapshot(spark, odd):
+    steps = lending.run_library_nightly_batch(spark, odd).collect()
+    snaps = [r for r in steps if r.step == "snapshot"]
+    assert len(snaps) == 4 and all(r.verified for r in snaps)
