@@ -233,7 +233,12 @@ def apply_loan_changes(log: DataFrame, members: DataFrame, catalogue: DataFrame,
     its smallest fine id on file, or a new id above all on file; a replay therefore
     changes nothing.
     """
-    current = current_loans(log, as_of)
+    return loan_cascade(current_loans(log, as_of), released_loans(log), members, catalogue, fines)
+
+
+def loan_cascade(current: DataFrame, released: DataFrame, members: DataFrame, catalogue: DataFrame,
+                 fines: DataFrame) -> dict[str, DataFrame]:
+    """The cascade from current loans and the ids of loans whose item is released."""
     member_ids = members.select("member_id").distinct()
     item_ids = catalogue.select("item_id").distinct()
     accepted = current.join(member_ids, "member_id", "left_semi").join(item_ids, "item_id", "left_semi")
@@ -252,7 +257,7 @@ def apply_loan_changes(log: DataFrame, members: DataFrame, catalogue: DataFrame,
             .select("fine_id", "loan_id", amount.alias("amount_owed")))
     next_fines = fines.join(live.select("fine_id"), "fine_id", "left_anti").unionByName(live)
 
-    released_items = (released_loans(log).join(accepted.select("loan_id", "item_id"), "loan_id")
+    released_items = (released.join(accepted.select("loan_id", "item_id"), "loan_id")
                       .select("item_id").distinct().withColumn("_released", F.lit(True)))
     next_catalogue = (catalogue.join(released_items, "item_id", "left")
                       .withColumn("current_status", F.when(F.col("_released"), F.lit("Available"))
