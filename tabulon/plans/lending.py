@@ -284,7 +284,8 @@ MEMBER_FIELDS = ["first_name", "last_name", "contact_address", "dob", "email_add
 
 
 def apply_member_requests(members: DataFrame, requests: DataFrame, key: str | None = None,
-                          start_after: int | None = None) -> dict[str, DataFrame]:
+                          start_after: int | None = None, current: DataFrame | None = None,
+                          prior_inserts: DataFrame | None = None) -> dict[str, DataFrame]:
     """Apply insert and update requests in seq order.
 
     Inserts are rejected, first reason wins, for an email or then a user name already
@@ -294,8 +295,13 @@ def apply_member_requests(members: DataFrame, requests: DataFrame, key: str | No
     of several valid updates of one member the highest seq wins.  Returns 'outcomes'
     (seq, action, member_id, outcome), the next 'members' (pwd of inserted and
     updated members encrypted when ``key`` is given) and the 'rejected' requests.
+
+    For a run split into batches, ``current`` is the members table after the earlier
+    batches (the base of the next table), ``prior_inserts`` holds the normalised
+    (field, value) keys of every earlier insert, and ``start_after`` the last id given.
     """
     stored = members.distinct()
+    base_members = current if current is not None else stored
     reqs = requests.dropDuplicates(["seq"])
     invalid = F.size(broken_rules(member_rules())) > 0
     reqs = reqs.withColumn("_invalid", invalid)
@@ -309,9 +315,10 @@ def apply_member_requests(members: DataFrame, requests: DataFrame, key: str | No
                 .agg(F.min("seq").alias(f"_first_{col}")))
 
     def stored_keys(col: str) -> DataFrame:
-        return (stored.filter(F.col(col).isNotNull())
-                .select(_normalised_text(F.col(col)).alias("_k")).distinct()
-                .withColumn(f"_stored_{col}", F.lit(True)))
+        keys = stored.filter(F.col(col).isNotNull()).select(_normalised_text(F.col(col)).alias("_k"))
+        if prior_inserts is not None:
+            keys = keys.unionByName(prior_inserts.filter(F.col("field") == col).select(F.col("value").alias("_k")))
+        return keys.distinct().withColumn(f"_stored_{col}", F.lit(True))
 
     checked = inserts
     for col in ("email_address", "user_name"):
@@ -347,14 +354,19 @@ def apply_member_requests(members: DataFrame, requests: DataFrame, key: str | No
     changed = winners.unionByName(new_rows)
     if key is not None:
         changed = encrypt_column(changed, "pwd", key)
-    next_members = (stored.join(winners.select("member_id"), "member_id", "left_anti")
+    next_members = (base_members.join(winners.select("member_id"), "member_id", "left_anti")
                     .unionByName(changed.select(*stored.columns)))
     outcomes = ins_out.unionByName(upd_out)
     rejected = (reqs.join(outcomes.filter(F.col("outcome").isin("inserted", "updated", "superseded"))
                           .select("seq"), "seq", "left_anti")
                 .join(outcomes.select("seq", F.col("outcome").alias("reason")), "seq")
                 .drop("_invalid"))
-    return {"outcomes": outcomes, "members": next_members, "rejected": rejected}
+    insert_keys = inserts.select(F.explode(F.array(
+        F.struct(F.lit("email_address").alias("field"), _normalised_text(F.col("email_address")).alias("value")),
+        F.struct(F.lit("user_name").alias("field"), _normalised_text(F.col("user_name")).alias("value")))))
+    insert_keys = insert_keys.select("col.*").filter(F.col("value").isNotNull()).distinct()
+    return {"outcomes": outcomes, "members": next_members, "rejected": rejected,
+            "insert_keys": insert_keys}
 
 
 # ---- jobs ---------------------------------------------------------------------------

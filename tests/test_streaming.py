@@ -49,3 +49,31 @@ def test_registered_loan_stream_matches_batch(spark, odd):
     from tabulon.streaming.loans import run_loan_changes_stream
     streamed = run_loan_changes_stream(spark, odd)
     assert _rows(streamed) == _rows(lending.run_apply_loan_changes(spark, odd))
+
+
+def test_member_stream_equals_batch_after_restart(spark, odd, tmp_path):
+    from tabulon.operators.changes import decrypt_column
+    from tabulon.streaming.members import start_member_stream
+
+    members = scan_table(spark, odd, "members")
+    reqs = scan_table(spark, odd, "member_requests")
+    rows = sorted(reqs.collect(), key=lambda r: r["seq"])
+    chunks = [rows[i * len(rows) // 5:(i + 1) * len(rows) // 5] for i in range(5)]
+    chunks[3] = chunks[3] + chunks[1][:5]  # a redelivery of earlier requests
+    req_dir = str(tmp_path / "requests")
+    run = new_run_dir(spark, "member_stream_test")
+    key = "0123456789abcdef"
+    for i, part in enumerate(chunks[:2]):
+        spark.createDataFrame(part, reqs.schema).coalesce(1).write.parquet(f"{req_dir}/p{i}")
+    start_member_stream(spark, req_dir + "/*", members, run, key, files_per_batch=1).awaitTermination()
+    for i, part in enumerate(chunks[2:], start=2):
+        spark.createDataFrame(part, reqs.schema).coalesce(1).write.parquet(f"{req_dir}/p{i}")
+    start_member_stream(spark, req_dir + "/*", members, run, key, files_per_batch=1).awaitTermination()
+    last = last_committed(spark, run, 1 << 62)
+    batch = lending.apply_member_requests(members, reqs, key)
+    assert _rows(spark.read.parquet(batch_dir(run, "outcomes", last))) == _rows(batch["outcomes"])
+    streamed_members = spark.read.parquet(batch_dir(run, "members", last))
+    changed = [r.member_id for r in batch["outcomes"].filter("outcome in ('inserted', 'updated')").collect()]
+    plain = lambda df: _rows(decrypt_column(df.filter(F.col("member_id").isin(changed)), "pwd", key)
+                             .unionByName(df.filter(~F.col("member_id").isin(changed))))
+    assert plain(streamed_members) == plain(batch["members"])
