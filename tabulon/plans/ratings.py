@@ -49,7 +49,8 @@ def decode_user_codes(users: DataFrame) -> DataFrame:
 
 def location_states(location: DataFrame) -> DataFrame:
     """(zip key, state): zip stripped of surrounding white space, then of leading zeros."""
-    return location.select(strip_leading_zeros(strip_whitespace(F.col("zip"))).alias("zip_key"),
+    zip_text = F.col("zip").cast("string")
+    return location.select(strip_leading_zeros(strip_whitespace(zip_text)).alias("zip_key"),
                            "state")
 
 

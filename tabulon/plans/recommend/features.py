@@ -75,5 +75,13 @@ class RecommenderModel:
         return cls(split=split, train=training_ratings(split), title_genres=tg,
                    genre_sizes=genre_set_sizes(tg), users=user_demographics(e), hot_rows=hot_rows)
 
+    def stored(self, path: str) -> "RecommenderModel":
+        """Write the split rows once as parquet under ``path`` and rebuild the model on
+        the stored copy: every branch of a scoring plan then scans that table (with
+        column pruning) instead of recomputing the enrichment joins, and lineage is cut."""
+        self.split.write.mode("errorifexists").parquet(path)
+        split = self.split.sparkSession.read.parquet(path)
+        return RecommenderModel.from_split(split, self.hot_rows)
+
     def test_pairs(self) -> DataFrame:
         return self.split.filter(F.col("side") == "test").select("user_id", "title").distinct()

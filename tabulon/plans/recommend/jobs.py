@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
+from ...session import new_run_dir
 from ...sources.storage import write_tables
 from ..ratings import ENRICHED_SQL, enriched
 from .evaluate import holdout_evaluation
@@ -16,7 +15,9 @@ from .similarity import blend_similarity, genre_similarity, item_similarity
 
 
 def fit(spark, root) -> RecommenderModel:
-    return RecommenderModel.fit(enriched(spark, root))
+    """Split the enriched rows and store the model inputs once for the job."""
+    path = new_run_dir(spark, "recommender") + "/split"
+    return RecommenderModel.fit(enriched(spark, root)).stored(path)
 
 
 def run_split_ratings(spark, root):
