@@ -57,3 +57,19 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -
     best = F.max(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
                           F.struct(*cols).alias("_row")))
     return df.groupBy(*key).agg(best.alias("_best")).select("_best._row.*")
+
+
+def rank_keys(df: DataFrame, order_by: str, out: str, partitions: int = 64) -> DataFrame:
+    """Dense 0-based ids in ``order_by`` order (unique values of any orderable type).
+
+    Rows are range-partitioned on the key, numbered inside each range, and offset by
+    the sizes of the ranges before them; no single task numbers the whole table.
+    Write the result before reusing it, since range boundaries come from a sample.
+    """
+    ranged = df.repartitionByRange(partitions, order_by).withColumn("_p", F.spark_partition_id())
+    numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_p").orderBy(order_by)))
+    sizes = numbered.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_p", (F.sum("_n").over(Window.orderBy("_p")) - F.col("_n")).alias("_off"))
+    return (numbered.join(F.broadcast(offsets), "_p")
+            .withColumn(out, (F.col("_off") + F.col("_rn") - 1).cast("bigint"))
+            .drop("_p", "_rn", "_off"))

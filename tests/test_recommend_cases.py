@@ -80,6 +80,13 @@ def _random_split(spark, seed=7, users=12, titles=9, rows=70):
     return spark.createDataFrame(out, SPLIT)
 
 
+def _config(name, weights):
+    w = weights or ()
+    return {"content": (name, None, None, None), "item": (name, None, None, None),
+            "content_item": (name, *w, None), "content_demographic": (name, w[0] if w else None, None, w[-1] if w else None),
+            "item_demographic": (name, None, *w), "three_way": (name, *w)}[name]
+
+
 def test_top_n_matches_scoring_every_pair(spark):
     model = RecommenderModel.from_split(_random_split(spark), hot_rows=3)
     n = 3
@@ -89,9 +96,10 @@ def test_top_n_matches_scoring_every_pair(spark):
     every_pair = users.crossJoin(titles)  # brute force over the tiny product, test only
     comps = component_scores(model, every_pair)
     rows = []
-    for name, prediction, train_only in METHODS:
+    for name, weights, train_only in METHODS:
         frame = comps.filter(F.col("title_in_train")) if train_only else comps
-        pdf = frame.select("user_id", "title", F.round(prediction(), 9).alias("score")).toPandas()
+        cfg = _config(name, weights)
+        pdf = frame.select("user_id", "title", F.round(configured_prediction(*cfg), 9).alias("score")).toPandas()
         pdf = pdf.dropna().sort_values(["user_id", "score", "title"], ascending=[True, False, True])
         pdf["rank"] = pdf.groupby("user_id").cumcount() + 1
         pdf["method"] = name
