@@ -9,7 +9,7 @@ from .evaluate import holdout_evaluation
 from .features import RecommenderModel
 from .predict import (content_demographic_prediction, content_item_prediction, content_prediction,
                       demographic_prediction, item_demographic_prediction, item_prediction,
-                      predictions, three_way_prediction)
+                      NEEDS, predictions, three_way_prediction)
 from .rank import top_n_recommendations
 from .similarity import blend_similarity, genre_similarity, item_similarity
 
@@ -30,20 +30,22 @@ def run_item_similarity(spark, root): return item_similarity(fit(spark, root))
 def run_blend_similarity(spark, root): return blend_similarity(fit(spark, root), 0.4, 0.6)
 
 
-def _predict(prediction):
+def _predict(name, prediction):
     def job(spark, root):
         m = fit(spark, root)
-        return predictions(m, m.test_pairs(), prediction())
+        return predictions(m, m.test_pairs(), prediction(), NEEDS[name])
+    job.__name__ = f"run_predict_{name}"
     return job
 
 
-run_predict_content = _predict(content_prediction)
-run_predict_item = _predict(item_prediction)
-run_predict_demographic = _predict(demographic_prediction)
-run_predict_content_item = _predict(lambda: content_item_prediction(0.4, 0.6))
-run_predict_content_demographic = _predict(lambda: content_demographic_prediction(0.95, 0.05))
-run_predict_item_demographic = _predict(lambda: item_demographic_prediction(0.95, 0.05))
-run_predict_three_way = _predict(lambda: three_way_prediction(0.4, 0.55, 0.05))
+run_predict_content = _predict("content", content_prediction)
+run_predict_item = _predict("item", item_prediction)
+run_predict_demographic = _predict("demographic", demographic_prediction)
+run_predict_content_item = _predict("content_item", lambda: content_item_prediction(0.4, 0.6))
+run_predict_content_demographic = _predict("content_demographic",
+                                           lambda: content_demographic_prediction(0.95, 0.05))
+run_predict_item_demographic = _predict("item_demographic", lambda: item_demographic_prediction(0.95, 0.05))
+run_predict_three_way = _predict("three_way", lambda: three_way_prediction(0.4, 0.55, 0.05))
 
 
 def run_holdout_evaluation(spark, root):
