@@ -85,3 +85,12 @@ class RecommenderModel:
 
     def test_pairs(self) -> DataFrame:
         return self.split.filter(F.col("side") == "test").select("user_id", "title").distinct()
+
+
+def rating_matrix(rows: DataFrame, titles: list[str] | None = None) -> DataFrame:
+    """Mean rating per (user, title); with ``titles`` (a caller-bounded list) a wide table
+    with one column per title and 0 where the user did not rate it."""
+    long = rows.groupBy("user_id", "title").agg(F.avg("rating").alias("rating"))
+    if titles is None:
+        return long
+    return long.groupBy("user_id").pivot("title", list(titles)).agg(F.first("rating")).fillna(0.0)

@@ -26,3 +26,9 @@ def write_tables(spark: SparkSession, job: str, tables: dict[str, DataFrame]) ->
         df.write.mode("errorifexists").parquet(path)
         paths[name] = path
     return paths
+
+
+def append_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Multi-row insert by column name: columns the new rows omit are NULL."""
+    return table.unionByName(rows.select(*[c for c in rows.columns if c in table.columns]),
+                             allowMissingColumns=True).select(*table.columns)
