@@ -464,7 +464,7 @@ def run_apply_member_requests(spark, root, key: str = DEMO_PASSWORD_KEY):
     return spark.read.parquet(f"{run}/outcomes")
 
 
-# ---- reference SQL (DuckDB dialect) for tests -------------------------------------
+# ---- SQL of the expected results (DuckDB dialect) for tests -------------------------------------
 
 CURRENT_LOANS_SQL = """
 SELECT loan_id, member_id, item_id, loan_date, return_date, loan_date + 30 AS due_date,

@@ -96,7 +96,7 @@ def run_countries_by_region(spark, root): return countries_by_region(_combined(s
 def run_endemic_country_counts(spark, root): return endemic_country_counts(_combined(spark, root))
 
 
-# ---- reference SQL (DuckDB dialect) for tests -------------------------------------
+# ---- SQL of the expected results (DuckDB dialect) for tests -------------------------------------
 
 COMBINED_CASES_SQL = """
 SELECT DISTINCT region, country, confirmed_cases FROM (

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from ..operators.profile import (approx_describe_numeric, describe_categorical, describe_numeric,
                                  table_profile)
 from ..sources.schemas import SCHEMAS
-from ..sources.tables import scan_table
 from .ratings import (ENRICHED_COLUMNS, ENRICHED_SQL, JOINED_RATINGS_SQL, complete_rows,
                       join_rating_sources, read_rating_sources)
 
@@ -49,7 +48,7 @@ def run_describe_categorical(spark, root):
     return describe_categorical(complete_rows(join_rating_sources(r, m, u, loc)), ENRICHED_CATEGORICAL)
 
 
-# ---- reference SQL (DuckDB dialect) for tests -------------------------------------
+# ---- SQL of the expected results (DuckDB dialect) for tests -------------------------------------
 
 _SPARK_TYPE_NAMES = {"StringType()": "string", "LongType()": "bigint", "IntegerType()": "int",
                      "DoubleType()": "double", "DateType()": "date", "BooleanType()": "boolean"}

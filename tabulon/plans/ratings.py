@@ -250,7 +250,7 @@ run_genre_rating_counts = _on_enriched(genre_rating_counts)
 run_title_word_frequencies = _on_enriched(title_word_frequencies)
 
 
-# ---- reference SQL (DuckDB dialect) for tests -------------------------------------
+# ---- SQL of the expected results (DuckDB dialect) for tests -------------------------------------
 
 def _case(col: str, mapping: dict, as_text: bool) -> str:
     arms = " ".join(

@@ -1,4 +1,4 @@
-"""Recommender jobs over a table folder, and reference SQL for their tests."""
+"""Recommender jobs over a table folder, and SQL of their expected results, for tests."""
 
 from __future__ import annotations
 
@@ -62,7 +62,7 @@ def run_top_n_recommendations(spark, root):
     return spark.read.parquet(path)
 
 
-# ---- reference SQL (DuckDB dialect): the formulas written out directly --------------
+# ---- SQL of the expected results (DuckDB dialect): the formulas written out directly --------------
 
 _BASE = f"""
 e AS ({ENRICHED_SQL}),

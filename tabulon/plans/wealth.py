@@ -189,7 +189,7 @@ def run_oldest_by_gender(spark, root): return oldest_by_gender(_b(spark, root))
 def run_richest_by_gender(spark, root): return richest_by_gender(_b(spark, root))
 
 
-# ---- reference SQL (DuckDB dialect) for tests -------------------------------------
+# ---- SQL of the expected results (DuckDB dialect) for tests -------------------------------------
 
 BILLIONAIRE_COUNT_SQL = "SELECT count(person_name) AS total_billionaire_count FROM billionaires"
 TOTAL_NET_WORTH_SQL = "SELECT CAST(sum(final_worth) AS BIGINT) AS total_net_worth FROM billionaires"

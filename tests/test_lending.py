@@ -12,7 +12,7 @@ QUERIES = ["current_loans", "search_catalogue", "member_by_id", "near_due_loans"
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, name):
+def test_matches_expected_sql(spark, request, which, name):
     root = request.getfixturevalue(which)
     df = getattr(lending, f"run_{name}")(spark, root)
     assert_same(df, root, getattr(lending, f"{name.upper()}_SQL"))

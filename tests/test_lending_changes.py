@@ -10,7 +10,7 @@ from .oracle import assert_same
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_loan_cascade_matches_reference_sql(spark, request, which):
+def test_loan_cascade_matches_expected_sql(spark, request, which):
     root = request.getfixturevalue(which)
     assert_same(lending.run_apply_loan_changes(spark, root), root, lending.APPLY_LOAN_CHANGES_SQL)
 
@@ -27,7 +27,7 @@ def test_replaying_the_log_changes_nothing(spark, odd):
 
 
 def _sequential_outcomes(members, requests):
-    """Apply requests one at a time in seq order, as a single-threaded reference."""
+    """Apply requests one at a time in seq order, as a single-threaded baseline."""
     emails = {(m["email_address"] or "").rstrip(" ").lower() for m in members if m["email_address"]}
     names = {(m["user_name"] or "").rstrip(" ").lower() for m in members if m["user_name"]}
     ids = {m["member_id"] for m in members}
@@ -93,7 +93,7 @@ def test_member_requests_match_sequential_application(spark, request, which):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_typed_load_counts_match_reference_sql(spark, request, which):
+def test_typed_load_counts_match_expected_sql(spark, request, which):
     root = request.getfixturevalue(which)
     assert_same(lending.run_load_library_tables(spark, root), root, lending.LOAD_LIBRARY_TABLES_SQL)
 

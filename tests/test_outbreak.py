@@ -12,7 +12,7 @@ QUERIES = ["build_combined_cases", "africa_death_percentage", "nonafrica_rows_by
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, name):
+def test_matches_expected_sql(spark, request, which, name):
     root = request.getfixturevalue(which)
     df = getattr(outbreak, f"run_{name}")(spark, root)
     assert_same(df, root, getattr(outbreak, f"{name.upper()}_SQL"))

@@ -10,7 +10,7 @@ from .oracle import assert_same, sql_rows
 
 @pytest.mark.parametrize("name", ["profile_inputs", "describe_numeric", "describe_categorical"])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, name):
+def test_matches_expected_sql(spark, request, which, name):
     root = request.getfixturevalue(which)
     df = getattr(profiling, f"run_{name}")(spark, root)
     assert_same(df, root, getattr(profiling, f"{name.upper()}_SQL"))

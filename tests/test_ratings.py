@@ -18,7 +18,7 @@ QUERIES = [
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, name):
+def test_matches_expected_sql(spark, request, which, name):
     root = request.getfixturevalue(which)
     df = getattr(ratings, f"run_{name}")(spark, root)
     assert_same(df, root, getattr(ratings, f"{name.upper()}_SQL"))

@@ -11,7 +11,7 @@ QUERIES = ["split_ratings", "genre_similarity", "item_similarity", "blend_simila
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, name):
+def test_matches_expected_sql(spark, request, which, name):
     root = request.getfixturevalue(which)
     df = getattr(jobs, f"run_{name}")(spark, root)
     assert_same(df, root, getattr(jobs, f"{name.upper()}_SQL"))

@@ -1,4 +1,3 @@
-import itertools
 import random
 
 import pandas as pd
