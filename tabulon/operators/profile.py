@@ -7,9 +7,10 @@ column, and hot values are pre-counted inside each task before any shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -59,22 +60,83 @@ def null_counts(df: DataFrame) -> DataFrame:
 QUANTILES = [0.25, 0.5, 0.75]
 
 
+def value_ranks(long: DataFrame, partitions: int = 64) -> DataFrame:
+    """(column_name, value, start, end): each distinct non-NULL value of a column and
+    the 0-based ranks [start, end) its copies take in ascending order.
+
+    Distinct values are counted (a partial aggregate), range-partitioned on
+    (column, value), ranked inside each range with a running sum, and offset by the
+    counts of the same column in earlier ranges, so no task sees a whole column.
+    """
+    counts = (long.filter(F.col("value").isNotNull())
+              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c")))
+    ranged = (counts.repartitionByRange(partitions, "column_name", "value")
+              .withColumn("_p", F.spark_partition_id()))
+    inside = Window.partitionBy("_p", "column_name").orderBy("value").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = ranged.withColumn("_run", F.sum("c").over(inside))
+    sizes = ranged.groupBy("_p", "column_name").agg(F.sum("c").alias("_n"))
+    offsets = sizes.select("_p", "column_name", (F.sum("_n").over(
+        Window.partitionBy("column_name").orderBy("_p")) - F.col("_n")).alias("_off"))
+    ranked = running.join(F.broadcast(offsets), ["_p", "column_name"])
+    end = F.col("_off") + F.col("_run")
+    return ranked.select("column_name", "value", (end - F.col("c")).alias("start"), end.alias("end"))
+
+
+def exact_quantiles(long: DataFrame, fractions=QUANTILES) -> DataFrame:
+    """(column_name, q0, q1, ...) by linear interpolation at position p * (n - 1).
+
+    Column counts (one value per column) decide which ranks are needed; the values
+    holding them are picked from ``value_ranks`` with a plain filter.
+    """
+    n_by_col = {r["column_name"]: r["n"] for r in long.filter(F.col("value").isNotNull())
+                .groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not n_by_col:
+        return long.sparkSession.createDataFrame(
+            [], "column_name string, " + ", ".join(f"q{i} double" for i in range(len(fractions))))
+    wanted = {(c, r) for c, n in n_by_col.items() for p in fractions
+              for r in (int(math.floor(p * (n - 1))), int(math.ceil(p * (n - 1))))}
+    ranks = value_ranks(long)
+    hit = None
+    for c, r in wanted:
+        cond = (F.col("column_name") == c) & (F.col("start") <= r) & (F.col("end") > r)
+        hit = cond if hit is None else hit | cond
+    picked = ranks.filter(hit).select("column_name", "value", "start", "end")
+    aggs = []
+    for i, p in enumerate(fractions):
+        pos = {c: p * (n - 1) for c, n in n_by_col.items()}
+
+        def at(rank_of):
+            expr = None
+            for c, x in pos.items():
+                r = rank_of(x)
+                cond = (F.col("column_name") == c) & (F.col("start") <= r) & (F.col("end") > r)
+                expr = F.when(cond, F.col("value")) if expr is None else expr.when(cond, F.col("value"))
+            return F.max(expr)
+
+        frac = None
+        for c, x in pos.items():
+            w = F.when(F.col("column_name") == c, F.lit(x - math.floor(x)))
+            frac = w if frac is None else frac.when(F.col("column_name") == c, F.lit(x - math.floor(x)))
+        lo, hi = at(lambda x: int(math.floor(x))), at(lambda x: int(math.ceil(x)))
+        aggs.append((lo + (hi - lo) * F.max(frac)).alias(f"q{i}"))
+    return picked.groupBy("column_name").agg(*aggs)
+
+
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles per column.
 
-    ``percentile`` is exact and interpolates linearly between neighbours; it keeps one
-    count per distinct value of a column, so its state grows with distinct values
-    (ids), not with rows.  ``approx_describe_numeric`` bounds it for any size.
+    Quartiles are exact and distributed (``exact_quantiles``): no task holds a
+    column's values.
     """
     long = unpivot_values(df, cols, "double")
     agg = long.groupBy("column_name").agg(
         F.count("value").alias("n"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.percentile("value", F.array(*[F.lit(q) for q in QUANTILES])).alias("_q"),
-        F.max("value").alias("max"))
-    return agg.select("column_name", "n", "mean", "std", "min",
-                      F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
-                      F.col("_q")[2].alias("q75"), "max")
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
+    q = exact_quantiles(long).select("column_name", F.col("q0").alias("q25"), F.col("q1").alias("q50"),
+                                     F.col("q2").alias("q75"))
+    return agg.join(q, "column_name", "left").select(
+        "column_name", "n", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def approx_describe_numeric(df: DataFrame, cols: Sequence[str], accuracy: int = 10000) -> DataFrame:
