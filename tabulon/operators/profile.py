@@ -68,8 +68,18 @@ def value_ranks(long: DataFrame, partitions: int = 64) -> DataFrame:
     (column, value), ranked inside each range with a running sum, and offset by the
     counts of the same column in earlier ranges, so no task sees a whole column.
     """
-    counts = (long.filter(F.col("value").isNotNull())
-              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c")))
+    counts = value_counts(long)
+    return ranks_of_counts(counts, partitions)
+
+
+def value_counts(long: DataFrame) -> DataFrame:
+    """(column_name, value, c): copies of each distinct non-NULL value."""
+    return (long.filter(F.col("value").isNotNull())
+            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c")))
+
+
+def ranks_of_counts(counts: DataFrame, partitions: int = 64) -> DataFrame:
+    """``value_ranks`` from precomputed (column_name, value, c) counts."""
     ranged = (counts.repartitionByRange(partitions, "column_name", "value")
               .withColumn("_p", F.spark_partition_id()))
     inside = Window.partitionBy("_p", "column_name").orderBy("value").rowsBetween(
@@ -83,20 +93,25 @@ def value_ranks(long: DataFrame, partitions: int = 64) -> DataFrame:
     return ranked.select("column_name", "value", (end - F.col("c")).alias("start"), end.alias("end"))
 
 
-def exact_quantiles(long: DataFrame, fractions=QUANTILES) -> DataFrame:
+def exact_quantiles(long: DataFrame, fractions=QUANTILES, store: str | None = None) -> DataFrame:
     """(column_name, q0, q1, ...) by linear interpolation at position p * (n - 1).
 
-    Column counts (one value per column) decide which ranks are needed; the values
-    holding them are picked from ``value_ranks`` with a plain filter.
+    Distinct-value counts are computed once (written to ``store`` when given, so the
+    input is not recomputed); column sizes decide which ranks are needed, and the
+    values holding them are picked from the ranked counts with a plain filter.
     """
-    n_by_col = {r["column_name"]: r["n"] for r in long.filter(F.col("value").isNotNull())
-                .groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = value_counts(long)
+    if store is not None:
+        counts.write.mode("errorifexists").parquet(store)
+        counts = long.sparkSession.read.parquet(store)
+    n_by_col = {r["column_name"]: r["n"] for r in counts.groupBy("column_name")
+                .agg(F.sum("c").alias("n")).collect()}
     if not n_by_col:
         return long.sparkSession.createDataFrame(
             [], "column_name string, " + ", ".join(f"q{i} double" for i in range(len(fractions))))
     wanted = {(c, r) for c, n in n_by_col.items() for p in fractions
               for r in (int(math.floor(p * (n - 1))), int(math.ceil(p * (n - 1))))}
-    ranks = value_ranks(long)
+    ranks = ranks_of_counts(counts)
     hit = None
     for c, r in wanted:
         cond = (F.col("column_name") == c) & (F.col("start") <= r) & (F.col("end") > r)
@@ -123,17 +138,17 @@ def exact_quantiles(long: DataFrame, fractions=QUANTILES) -> DataFrame:
     return picked.groupBy("column_name").agg(*aggs)
 
 
-def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def describe_numeric(df: DataFrame, cols: Sequence[str], store: str | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles per column.
 
     Quartiles are exact and distributed (``exact_quantiles``): no task holds a
-    column's values.
+    column's values.  ``store`` is a fresh folder for the intermediate value counts.
     """
     long = unpivot_values(df, cols, "double")
     agg = long.groupBy("column_name").agg(
         F.count("value").alias("n"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
-    q = exact_quantiles(long).select("column_name", F.col("q0").alias("q25"), F.col("q1").alias("q50"),
+    q = exact_quantiles(long, store=store).select("column_name", F.col("q0").alias("q25"), F.col("q1").alias("q50"),
                                      F.col("q2").alias("q75"))
     return agg.join(q, "column_name", "left").select(
         "column_name", "n", "mean", "std", "min", "q25", "q50", "q75", "max")

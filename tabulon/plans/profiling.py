@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators.profile import (approx_describe_numeric, describe_categorical, describe_numeric,
                                  table_profile)
+from ..session import new_run_dir
 from ..sources.schemas import SCHEMAS
 from .ratings import (ENRICHED_COLUMNS, ENRICHED_SQL, JOINED_RATINGS_SQL, complete_rows,
                       join_rating_sources, read_rating_sources)
@@ -31,8 +32,10 @@ def run_profile_inputs(spark, root):
 def run_describe_numeric(spark, root):
     r, m, u, loc = read_rating_sources(spark, root)
     e = complete_rows(join_rating_sources(r, m, u, loc))
-    return (describe_numeric(e, ENRICHED_NUMERIC).withColumn("table_name", F.lit("enriched"))
-            .unionByName(describe_numeric(loc, LOCATION_NUMERIC)
+    run = new_run_dir(spark, "describe_numeric")
+    return (describe_numeric(e, ENRICHED_NUMERIC, f"{run}/enriched_counts")
+            .withColumn("table_name", F.lit("enriched"))
+            .unionByName(describe_numeric(loc, LOCATION_NUMERIC, f"{run}/location_counts")
                          .withColumn("table_name", F.lit("location")))
             .select("table_name", "column_name", "n", "mean", "std", "min", "q25", "q50", "q75",
                     "max"))
