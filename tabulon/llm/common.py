@@ -16,13 +16,26 @@ def read_documents(spark: SparkSession, tables_dir: str, name: str = "documents"
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a new table in the shared work folder and read it back.
 
     Later steps then start from files that every executor can read, so a lost
-    executor costs only its own tasks.
+    executor costs only its own tasks.  Spark is asked to drop the job's shuffle files at
+    its end, since nothing reads them again.
     """
-    return create_table_as(df, new_run_dir(df.sparkSession, job))
+    spark = df.sparkSession
+    before = spark.conf.get(DROP_SHUFFLES, None)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        return create_table_as(df, new_run_dir(spark, job))
+    finally:
+        if before is None:
+            spark.conf.unset(DROP_SHUFFLES)
+        else:
+            spark.conf.set(DROP_SHUFFLES, before)
 
 
 def text_or_empty(column: str = "text") -> Column:

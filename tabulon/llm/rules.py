@@ -128,8 +128,10 @@ def keep_good(docs: DataFrame, policy: list[str] = POLICIES["strict-2"]) -> Data
     doc_id are judged by their text.
     """
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc_id"), "text")
-    kept = ledger(row).filter(passes(policy))
-    return kept.select("doc_id.*")
+    # A filter over a task number stays where it is.  Pushed down, it would repeat the
+    # measurements inside its own condition.
+    judged = ledger(row).withColumn("task", F.spark_partition_id())
+    return judged.filter(passes(policy) & (F.col("task") >= 0)).select("doc_id.*")
 
 
 def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
