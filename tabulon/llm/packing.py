@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from .common import read_documents, stored
 
 CAPACITY = 2048
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 800_000
 Pattern = dict[int, int]  # length -> pieces of that length in one sequence
 
 
@@ -123,42 +123,61 @@ def fillings(counts: Counter, room: int, most: int = 8, steps: int = 2_000) -> l
     return [f for _, f in sorted(found, key=lambda x: x[0])]
 
 
-def complete_bins(counts: dict[int, int], capacity: int = CAPACITY, steps: int = 2_000) -> list[tuple[Pattern, int]]:
-    """Filling patterns and how often each is used, for all pieces in ``counts``.
+def room_left(pattern: Pattern, capacity: int) -> int:
+    return capacity - sum(s * n for s, n in pattern.items())
 
-    The best-fit packing is the first incumbent.  While it uses more sequences than the
-    total length needs, a depth-first search completes the sequence of the largest piece
-    with each undominated filling in turn, repeats a pattern as often as the counts allow,
-    and leaves a branch once its waste rules out a better packing.  ``steps`` bounds the
-    search; the incumbent is always a complete packing.
-    """
-    counts = Counter({s: n for s, n in counts.items() if n})
-    best = best_fit(counts, capacity)
-    total = sum(s * n for s, n in counts.items())
 
-    def allowed() -> int:
-        return (sum(n for _, n in best) - 1) * capacity - total
+def improve(bins: list[tuple[Pattern, int]], capacity: int, steps: int) -> list[tuple[Pattern, int]]:
+    """The given packing, or one of the same pieces with fewer sequences if the search finds it.
 
+    The sequence of the largest piece is completed with each undominated filling in turn,
+    and a pattern is repeated as often as the pieces allow.  A branch ends once its waste
+    rules out a better packing than the best one so far.
+    """
+    counts = sum((Counter({s: n * times for s, n in pattern.items()}) for pattern, times in bins), Counter())
+    total, best = sum(s * n for s, n in counts.items()), bins
     stack = [(counts, 0, [])]
-    while stack and steps and allowed() >= 0:
+    while stack and steps:
         steps -= 1
         left, waste, used = stack.pop()
+        allowed = (sum(n for _, n in best) - 1) * capacity - total
+        if allowed < 0:
+            break
+        if waste > allowed:
+            continue
         if not left:
-            if waste <= allowed():
-                best = used
+            best = used
             continue
         largest = max(left)
         rest = left - Counter({largest: 1})
         for filling in reversed(fillings(rest, capacity - largest) or [{}]):
             pattern = Counter(filling) + Counter({largest: 1})
             times = min(left[s] // n for s, n in pattern.items())
-            lost = waste + times * (capacity - sum(s * n for s, n in pattern.items()))
-            after = left - Counter({s: n * times for s, n in pattern.items()})
-            if lost <= allowed() + (capacity if not after else 0):
-                stack.append((after, lost, [*used, (dict(pattern), times)]))
+            stack.append((left - Counter({s: n * times for s, n in pattern.items()}),
+                          waste + times * room_left(pattern, capacity), [*used, (dict(pattern), times)]))
     return best
 
 
+def complete_bins(counts: dict[int, int], capacity: int = CAPACITY, reopened: int = 64, steps: int = 2_000) -> list[tuple[Pattern, int]]:
+    """Filling patterns and how often each is used, for all pieces in ``counts``.
+
+    The best-fit packing is the first incumbent.  If it uses more sequences than the total
+    length needs, its ``reopened`` emptiest sequences, which hold nearly all the waste, are
+    packed anew by bin completion.  ``steps`` bounds that search, and the result is always a
+    complete packing.
+    """
+    bins = best_fit(Counter({s: n for s, n in counts.items() if n}), capacity)
+    if sum(n for _, n in bins) * capacity - sum(s * n for s, n in counts.items()) < capacity:
+        return bins
+    kept, loose = [], []
+    for pattern, times in sorted(bins, key=lambda b: -room_left(b[0], capacity)):
+        taken = min(times, reopened)
+        reopened -= taken
+        loose += [(pattern, taken)] if taken else []
+        kept += [(pattern, times - taken)] if times > taken else []
+    return kept + improve(loose, capacity, steps)
+
+
 def rank_in_length(pieces: DataFrame, shard_rows: int = 10_000) -> DataFrame:
     """Adds ``rank``: the 0-based number of each piece among those of its length.
 
