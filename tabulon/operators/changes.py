@@ -7,28 +7,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import new_run_dir
+from ..sources.storage import create_table_as
+
 
 def assign_keys(batch: DataFrame, order_by: str, start_after: Column | int, out: str,
-                buckets: int = 1024) -> DataFrame:
-    """Consecutive ids start_after + 1, + 2, ... in ``order_by`` order (unique values).
-
-    The key's two bounds are read first (one aggregate row).  Rows are then cut into
-    at most ``buckets`` ranges of the order key; rows are numbered
-    inside each range (one task per range), and each range is offset by the sizes of
-    the ranges before it, which is a running sum over at most ``buckets`` rows.  No
-    step puts the whole batch in one task.
-    """
+                partitions: int = 64) -> DataFrame:
+    """Consecutive ids start_after + 1, + 2, ... in ``order_by`` order (unique values)."""
     start = start_after if isinstance(start_after, Column) else F.lit(start_after)
-    lo, hi = batch.agg(F.min(order_by), F.max(order_by)).first()
-    lo, hi = (lo or 0), (hi or 0)
-    width = max(1, -(-(hi - lo + 1) // buckets))
-    bucketed = batch.withColumn("_b", F.floor((F.col(order_by) - F.lit(lo)) / F.lit(width)))
-    sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_b", (F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")).alias("_off"))
-    numbered = bucketed.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy(order_by)))
-    return (numbered.join(F.broadcast(offsets), "_b")
-            .withColumn(out, (start + F.col("_off") + F.col("_rn")).cast("bigint"))
-            .drop("_b", "_rn", "_off"))
+    return (rank_keys(batch, order_by, "_rank", partitions)
+            .withColumn(out, (start + F.col("_rank") + 1).cast("bigint")).drop("_rank"))
 
 
 def update_where(df: DataFrame, predicate: Column, assignments: Mapping[str, Column]) -> DataFrame:
@@ -62,14 +50,16 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -
 def rank_keys(df: DataFrame, order_by: str, out: str, partitions: int = 64) -> DataFrame:
     """Dense 0-based ids in ``order_by`` order (unique values of any orderable type).
 
-    Rows are range-partitioned on the key, numbered inside each range, and offset by
-    the sizes of the ranges before them; no single task numbers the whole table.
-    Write the result before reusing it, since range boundaries come from a sample.
+    Rows are cut into ranges of about equal size, numbered inside each range, and offset
+    by the sizes of the ranges before; no single task numbers the whole table.  The cut
+    comes from a sample, so the rows are written once with their range, and numbers and
+    sizes are both taken from the stored rows.
     """
-    ranged = df.repartitionByRange(partitions, order_by).withColumn("_p", F.spark_partition_id())
+    ranged = create_table_as(df.repartitionByRange(partitions, order_by).withColumn("_p", F.spark_partition_id()),
+                             new_run_dir(df.sparkSession, "ranges"))
     numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_p").orderBy(order_by)))
-    sizes = numbered.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = ranged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_p", (F.sum("_n").over(Window.orderBy("_p")) - F.col("_n")).alias("_off"))
-    return (numbered.join(F.broadcast(offsets), "_p")
+    return (numbered.join(F.broadcast(offsets), "_p")  # one row per range
             .withColumn(out, (F.col("_off") + F.col("_rn") - 1).cast("bigint"))
             .drop("_p", "_rn", "_off"))

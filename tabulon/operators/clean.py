@@ -2,25 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def reshape_columns(df: DataFrame, keep: Iterable[str] | None = None,
-                    drop: Iterable[str] = (), rename: Mapping[str, str] | None = None) -> DataFrame:
-    """Keep, drop and rename columns (pruning reaches the scan)."""
-    out = df.select(*keep) if keep is not None else df
-    out = out.drop(*drop)
-    return out.withColumnsRenamed(dict(rename)) if rename else out
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Retype columns, e.g. numeric codes to categories."""
-    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
-
-
 def decode(col: Column, mapping: Mapping) -> Column:
     """Look a code up in a literal map; a code not listed passes through as text."""
     pairs = []
@@ -29,10 +14,6 @@ def decode(col: Column, mapping: Mapping) -> Column:
     return F.coalesce(F.try_element_at(F.create_map(*pairs), col), col.cast("string"))
 
 
-def decode_codes(df: DataFrame, mappings: Mapping[str, Mapping]) -> DataFrame:
-    return df.withColumns({c: decode(F.col(c), m) for c, m in mappings.items()})
-
-
 def strip_leading_zeros(col: Column) -> Column:
     return F.regexp_replace(col, r"^0+", "")
 
@@ -50,11 +31,6 @@ def normalize_zip(df: DataFrame, col: str, strip: bool = False, out: str | None
     return df.withColumn(out or col, strip_leading_zeros(c))
 
 
-def drop_null_rows(df: DataFrame) -> DataFrame:
-    """Drop every row holding a NULL in any column."""
-    return df.dropna(how="any")
-
-
 def add_column(df: DataFrame, name: str, dtype: str) -> DataFrame:
     """Extend a table with an all-NULL column of the given type."""
     return df.withColumn(name, F.lit(None).cast(dtype))
@@ -63,8 +39,3 @@ def add_column(df: DataFrame, name: str, dtype: str) -> DataFrame:
 def backfill_nulls(df: DataFrame, col: str, value) -> DataFrame:
     """Set a column only where it is NULL."""
     return df.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
-
-
-def distinct_entities(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Recover a dimension (titles, users) from a fact table."""
-    return df.select(*cols).distinct()

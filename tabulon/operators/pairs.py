@@ -4,9 +4,9 @@ A join on a key held by m rows on one side and k on the other emits m * k rows i
 the single task that owns the key.  Adaptive skew handling only looks at input
 sizes, so a key with a modest input but a huge output (a genre shared by thousands
 of titles, a title every user rated) stays in one task.  Here such keys are found
-from per-key row counts; the left rows of a hot key are scattered over several
-buckets by a hash of another column, and the matching right rows are copied to
-every bucket, so each bucket is its own task and the output is unchanged.
+from per-key row counts, and both sides of a hot key are cut into blocks; each pair
+of blocks is its own task key, so the output is unchanged and no task key emits more
+than about hot_rows * hot_rows rows.
 """
 
 from __future__ import annotations
@@ -16,44 +16,48 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALT = "_salt"
-SALTS = "_salts"
+BLOCKS = ["_left_block", "_right_block"]
+SMALL_TABLE_ROWS = 10_000
 
 
-def hot_key_buckets(df: DataFrame, keys: Sequence[str], hot_rows: int, max_hot_keys: int = 1000,
-                    max_buckets: int = 256) -> DataFrame:
-    """Keys with more than ``hot_rows`` rows and their bucket count.
+def hot_key_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
+    """Every key with more than ``hot_rows`` rows on a side, and its blocks per side.
 
-    At most ``max_hot_keys`` keys (the largest) are returned, so the table is small by
-    construction and safe to broadcast; keys past that limit are still joined
-    correctly, only without splitting.
+    The table is broadcast if it holds at most SMALL_TABLE_ROWS keys, else joined as usual.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.filter(F.col("_rows") > hot_rows).orderBy(F.col("_rows").desc()).limit(max_hot_keys)
-    buckets = F.least(F.lit(max_buckets), F.ceil(F.col("_rows") / F.lit(hot_rows))).cast("int")
-    return hot.select(*keys, buckets.alias(SALTS))
+    sizes = [df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)) for df, name in ((left, "_m"), (right, "_k"))]
+    hot = (sizes[0].join(sizes[1], list(keys)).filter((F.col("_m") > hot_rows) | (F.col("_k") > hot_rows))
+           .select(*keys, F.ceil(F.col("_m") / hot_rows).cast("int").alias("_lefts"),
+                   F.ceil(F.col("_k") / hot_rows).cast("int").alias("_rights")))
+    rows = hot.limit(SMALL_TABLE_ROWS + 1).collect()
+    if len(rows) > SMALL_TABLE_ROWS:
+        return hot
+    return F.broadcast(left.sparkSession.createDataFrame(rows, hot.schema))
 
 
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str,
-                hot_rows: int = 100_000, how: str = "inner") -> DataFrame:
-    """``left.join(right, keys, how)`` with hot keys split across buckets.
+                hot_rows: int = 10_000) -> DataFrame:
+    """``left.join(right, keys)`` with both sides of hot keys split into blocks.
 
-    ``spread_by`` is a left column whose hash scatters a hot key's left rows.
-    Only inner and left joins are supported (each left row still meets every
-    matching right row exactly once).
+    ``spread_by`` is a left column whose hash scatters a hot key's left rows; right rows
+    are scattered by all their columns.
     """
-    hot = F.broadcast(hot_key_buckets(left, keys, hot_rows))
-    lt = (left.join(hot, list(keys), "left")
-          .withColumn(SALT, F.pmod(F.xxhash64(F.col(spread_by)), F.coalesce(F.col(SALTS), F.lit(1))))
-          .drop(SALTS))
-    rt = (right.join(hot, list(keys), "left")
-          .withColumn(SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(SALTS), F.lit(1)) - 1)))
-          .drop(SALTS))
-    return lt.join(rt, [*keys, SALT], how).drop(SALT)
+    hot = hot_key_blocks(left, right, keys, hot_rows)
+    lefts, rights = (F.coalesce(F.col(c), F.lit(1)) for c in ("_lefts", "_rights"))
+
+    def every(blocks):
+        return F.explode(F.sequence(F.lit(0), blocks - 1))
+
+    other = [c for c in right.columns if c not in keys] or list(keys)
+    lt = (left.join(hot, list(keys), "left").withColumn(BLOCKS[0], F.pmod(F.hash(spread_by), lefts))
+          .withColumn(BLOCKS[1], every(rights)).drop("_lefts", "_rights"))
+    rt = (right.join(hot, list(keys), "left").withColumn(BLOCKS[1], F.pmod(F.hash(*other), rights))
+          .withColumn(BLOCKS[0], every(lefts)).drop("_lefts", "_rights"))
+    return lt.join(rt, [*keys, *BLOCKS]).drop(*BLOCKS)
 
 
 def co_occurring_pairs(df: DataFrame, key: str, item: str, weight: str | None = None,
-                       hot_rows: int = 100_000) -> DataFrame:
+                       hot_rows: int = 10_000) -> DataFrame:
     """(item_a, item_b, n_shared, dot) over unordered pairs of distinct items sharing ``key``.
 
     ``dot`` is the sum over shared keys of weight_a * weight_b (NULL without a

@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import new_run_dir
+from ..sources.storage import create_table_as
+
 
 def unpivot_values(df: DataFrame, cols: Sequence[str], value_type: str) -> DataFrame:
     """(column_name, value) rows, one per input row and column."""
@@ -45,33 +48,9 @@ def table_profile(df: DataFrame, table_name: str) -> DataFrame:
         (F.coalesce(F.col("row_count"), F.lit(0)) - F.col("distinct_rows")).alias("duplicate_rows"))
 
 
-def duplicate_row_count(df: DataFrame) -> DataFrame:
-    """Rows equal in every column to an earlier row."""
-    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return grouped.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
-
-
-def null_counts(df: DataFrame) -> DataFrame:
-    """NULLs per column in one pass, as (column_name, null_count) rows."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
-    return counts.unpivot([], df.columns, "column_name", "null_count")
-
-
 QUANTILES = [0.25, 0.5, 0.75]
 
 
-def value_ranks(long: DataFrame, partitions: int = 64) -> DataFrame:
-    """(column_name, value, start, end): each distinct non-NULL value of a column and
-    the 0-based ranks [start, end) its copies take in ascending order.
-
-    Distinct values are counted (a partial aggregate), range-partitioned on
-    (column, value), ranked inside each range with a running sum, and offset by the
-    counts of the same column in earlier ranges, so no task sees a whole column.
-    """
-    counts = value_counts(long)
-    return ranks_of_counts(counts, partitions)
-
-
 def value_counts(long: DataFrame) -> DataFrame:
     """(column_name, value, c): copies of each distinct non-NULL value."""
     return (long.filter(F.col("value").isNotNull())
@@ -79,9 +58,15 @@ def value_counts(long: DataFrame) -> DataFrame:
 
 
 def ranks_of_counts(counts: DataFrame, partitions: int = 64) -> DataFrame:
-    """``value_ranks`` from precomputed (column_name, value, c) counts."""
-    ranged = (counts.repartitionByRange(partitions, "column_name", "value")
-              .withColumn("_p", F.spark_partition_id()))
+    """(column_name, value, start, end): each distinct value of a column and the 0-based
+    ranks [start, end) its copies take in ascending order, from (column_name, value, c).
+
+    Values are cut into ranges, ranked inside each range with a running sum, and offset by
+    the counts of the same column in earlier ranges, so no task sees a whole column.  The
+    cut comes from a sample, so it is stored once and read by both steps.
+    """
+    ranged = create_table_as(counts.repartitionByRange(partitions, "column_name", "value")
+                             .withColumn("_p", F.spark_partition_id()), new_run_dir(counts.sparkSession, "value_ranges"))
     inside = Window.partitionBy("_p", "column_name").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     running = ranged.withColumn("_run", F.sum("c").over(inside))

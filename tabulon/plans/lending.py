@@ -11,6 +11,8 @@ folders, never over the ones being read.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from ..operators.quality import (broken_rules, capitalised, check_domains, check
                                  check_unique, required_and_width_rules, rule_violations,
                                  trimmed_length)
 from ..session import new_run_dir
+from ..sources.storage import create_table_as
 from ..sources.snapshot import verify_snapshot, write_snapshot
 from ..sources.tables import scan_table
 
@@ -53,6 +56,13 @@ def _date(as_of) -> Column:
 
 # ---- current loans ------------------------------------------------------------------
 
+def local_micros(at: Column) -> Column:
+    """Microseconds of a timestamp without time zone; no session time zone takes part."""
+    seconds = (F.hour(at) * 3600 + F.minute(at) * 60).cast("bigint")
+    return (F.unix_date(at.cast("date")) * F.lit(86_400_000_000) + seconds * F.lit(1_000_000)
+            + (F.extract(F.lit("SECOND"), at) * 1_000_000).cast("bigint"))
+
+
 def latest_write_order() -> list[Column]:
     """Latest write first: greatest written_at, then a set return date, the later return,
     then the smallest member, item and loan date."""
@@ -80,7 +90,7 @@ def current_loans(log: DataFrame, as_of=AS_OF) -> DataFrame:
 def released_loans(log: DataFrame) -> DataFrame:
     """Loans with a set return date in a write other than their earliest (distinct writes)."""
     writes = log.select("loan_id", "member_id", "item_id", "loan_date", "return_date", "written_at").distinct()
-    earliest_order = [-F.unix_micros(F.col("written_at").cast("timestamp")),
+    earliest_order = [-local_micros(F.col("written_at")),
                       F.col("return_date").isNull(), -F.unix_date(F.coalesce(F.col("return_date"),
                                                                                 F.lit("1900-01-01").cast("date"))),
                       -F.col("member_id"), -F.col("item_id"), -F.unix_date(F.col("loan_date"))]
@@ -219,6 +229,24 @@ def log_lost_items(changed_items: DataFrame, as_of=AS_OF, start_after: int = 0)
     return keyed.select("lost_removed_id", "item_id", _date(as_of).alias("date_lost_removed"))
 
 
+def apply_status_updates(catalogue: DataFrame, updates: DataFrame, as_of=AS_OF) -> dict[str, DataFrame]:
+    """Set the status of catalogue items from (item_id, new_status) and log the lost ones.
+
+    The log starts with the items already lost.  Every item that the batch sets to
+    Lost/Removed gets a new entry after them.  Returns the next 'catalogue', the new
+    'log' entries, and 'result' with the new entry beside each catalogue row.  Ids that the
+    catalogue does not hold change nothing; one update per item is expected.
+    """
+    known = updates.join(catalogue.select("item_id"), "item_id", "left_semi")
+    after = (catalogue.join(known, "item_id", "left")
+             .withColumn("current_status", F.coalesce("new_status", "current_status")).select(*catalogue.columns))
+    already = log_lost_items(catalogue, as_of)
+    log = log_lost_items(known.withColumnRenamed("new_status", "current_status"), as_of, _max_id(already, "lost_removed_id"))
+    return {"catalogue": after, "log": log,
+            "result": after.select("item_id", "current_status").join(log, "item_id", "left")
+            .select("item_id", "current_status", "lost_removed_id", "date_lost_removed")}
+
+
 def _max_id(df: DataFrame, col: str) -> int:
     return int(df.agg(F.max(col)).first()[0] or 0)
 
@@ -294,7 +322,8 @@ def apply_member_requests(members: DataFrame, requests: DataFrame, key: str | No
     the largest stored id.  Updates name a stored member and overwrite all ten fields;
     of several valid updates of one member the highest seq wins.  Returns 'outcomes'
     (seq, action, member_id, outcome), the next 'members' (pwd of inserted and
-    updated members encrypted when ``key`` is given) and the 'rejected' requests.
+    updated members encrypted when ``key`` is given) and the 'rejected' requests (pwd
+    encrypted too, or left out without a key).
 
     For a run split into batches, ``current`` is the members table after the earlier
     batches (the base of the next table), ``prior_inserts`` holds the normalised
@@ -361,6 +390,7 @@ def apply_member_requests(members: DataFrame, requests: DataFrame, key: str | No
                           .select("seq"), "seq", "left_anti")
                 .join(outcomes.select("seq", F.col("outcome").alias("reason")), "seq")
                 .drop("_invalid"))
+    rejected = rejected.drop("pwd") if key is None else encrypt_column(rejected, "pwd", key)
     insert_keys = inserts.select(F.explode(F.array(
         F.struct(F.lit("email_address").alias("field"), _normalised_text(F.col("email_address")).alias("value")),
         F.struct(F.lit("user_name").alias("field"), _normalised_text(F.col("user_name")).alias("value")))))
@@ -444,20 +474,28 @@ def run_log_lost_items(spark, root):
 
 
 def run_apply_loan_changes(spark, root):
+    """Merge the log once into stored current loans and released ids, then run the cascade."""
     t = _tables(spark, root)
-    out = apply_loan_changes(t["loans"], t["members"], t["catalogue"], t["fines"])
     run = new_run_dir(spark, "loan_changes")
+    current = create_table_as(current_loans(t["loans"]), f"{run}/current")
+    released = create_table_as(released_loans(t["loans"]), f"{run}/released")
+    out = loan_cascade(current, released, t["members"], t["catalogue"], t["fines"])
     for name in ("quarantine", "loans", "fines", "catalogue", "loans_out"):
         out[name].write.parquet(f"{run}/{name}")
     return spark.read.parquet(f"{run}/loans_out")
 
 
-# Key protecting stored passwords in the registered job; a deployment passes its own.
-DEMO_PASSWORD_KEY = "0123456789abcdef"
+def password_key(spark: SparkSession) -> str:
+    """The key that protects stored passwords, from the setting ``spark.tabulon.passwordKey``.
+
+    Without the setting each run draws its own key and forgets it, so the passwords it
+    stores can't be read back.
+    """
+    return spark.conf.get("spark.tabulon.passwordKey", None) or token_hex(16)
 
 
-def run_apply_member_requests(spark, root, key: str = DEMO_PASSWORD_KEY):
-    out = apply_member_requests(_t(spark, root, "members"), _t(spark, root, "member_requests"), key)
+def run_apply_member_requests(spark, root):
+    out = apply_member_requests(_t(spark, root, "members"), _t(spark, root, "member_requests"), password_key(spark))
     run = new_run_dir(spark, "member_requests")
     for name in ("members", "rejected", "outcomes"):
         out[name].write.parquet(f"{run}/{name}")
@@ -608,13 +646,15 @@ def _repeated(df: DataFrame, expr: Column, name: str) -> DataFrame:
     return flagged.withColumn(name, F.col("_c").isNotNull() & F.col("_v").isNotNull()).drop("_v", "_c")
 
 
-def load_library_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def load_library_tables(tables: dict[str, DataFrame], run: str | None = None) -> dict[str, DataFrame]:
     """Split each lending table into loaded rows and rejected rows with their reasons.
 
     Rows are read once (identical rows merged, loans reduced to current loans), then
     rejected for any declared rule, a repeated key or user name, or a parent row that
     did not load.  Returns per-table 'loaded:<t>' and 'rejected:<t>' frames and a
-    'counts' frame (table_name, rows_read, rows_loaded, rows_rejected).
+    'counts' frame (table_name, rows_read, rows_loaded, rows_rejected).  With a ``run``
+    folder, each table's checked rows are written there once, and all results, and the
+    tables that refer to it, read them back.
     """
     out, counts, reads = {}, [], []
     distinct = {"members": tables["members"].distinct(), "catalogue": tables["catalogue"].distinct(),
@@ -639,6 +679,8 @@ def load_library_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
             df = df.join(keys, col, "left")
             extra.append(F.when(F.col(f"_has_{col}").isNull() & F.col(col).isNotNull(), F.lit(f"foreign_key:{col}")))
         checked = _reasons(df, rules[t], extra)
+        if run is not None:
+            checked = create_table_as(checked, f"{run}/checked/{t}")
         cols = distinct[t].columns
         out[f"loaded:{t}"] = checked.filter(F.size("reasons") == 0).select(*cols)
         out[f"rejected:{t}"] = checked.filter(F.size("reasons") > 0).select(
@@ -657,8 +699,8 @@ def load_library_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def run_load_library_tables(spark, root):
-    loaded = load_library_tables(_tables(spark, root))
     run = new_run_dir(spark, "library_load")
+    loaded = load_library_tables(_tables(spark, root), run)
     for t in ("members", "catalogue", "loans", "fines"):
         loaded[f"loaded:{t}"].write.parquet(f"{run}/{t}")
     quarantine = loaded["rejected:members"]
@@ -679,38 +721,44 @@ def run_library_snapshot_manifest(spark, root):
     return verify_snapshot(spark, folder, SNAPSHOT_TABLES)
 
 
-def run_library_nightly_batch(spark, root, key: str = DEMO_PASSWORD_KEY):
+def run_library_nightly_batch(spark, root):
     """Load and validate, apply member requests and loan changes, log lost items, then
-    snapshot the next tables and verify them.  Returns one row per step and table."""
-    t = _tables(spark, root)
+    snapshot the next tables and verify them.
+
+    Every step works on the rows that the step before accepted; rejected rows go to the
+    quarantine.  Returns one row per step and table: step, table_name, rows, verified
+    (set for snapshots only).
+    """
     run = new_run_dir(spark, "library_nightly")
-    loaded = load_library_tables(t)
-    loaded["counts"].write.parquet(f"{run}/load_counts")
-    members_out = apply_member_requests(t["members"], _t(spark, root, "member_requests"), key)
-    members_out["members"].write.parquet(f"{run}/members")
-    members_out["rejected"].write.parquet(f"{run}/member_rejects")
-    next_members = spark.read.parquet(f"{run}/members")
-    loans_out = apply_loan_changes(t["loans"], next_members, t["catalogue"], t["fines"])
-    for name in ("loans", "fines", "catalogue", "quarantine"):
-        loans_out[name].write.parquet(f"{run}/{name}")
-    next_catalogue = spark.read.parquet(f"{run}/catalogue")
-    lost = log_lost_items(next_catalogue)
-    lost.write.parquet(f"{run}/lost_removed")
-    snap = {"members": next_members, "catalogue": next_catalogue,
-            "loans": spark.read.parquet(f"{run}/loans"), "fines": spark.read.parquet(f"{run}/fines")}
-    write_snapshot(spark, snap, f"{run}/snapshot")
+    done = []
+
+    def keep(step: str, name: str, df: DataFrame) -> DataFrame:
+        table = create_table_as(df, f"{run}/{step}/{name}")
+        done.append(table.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(step).alias("step"), F.lit(name).alias("table_name"), "rows", F.lit(None).cast("boolean").alias("verified")))
+        return table
+
+    log = _t(spark, root, "loans")
+    loaded = load_library_tables(_tables(spark, root), run)
+    t = {name: keep("load", name, loaded[f"loaded:{name}"]) for name in SNAPSHOT_TABLES}
+    keep("load", "quarantine", reduce(DataFrame.unionByName, [loaded[f"rejected:{name}"] for name in SNAPSHOT_TABLES]))
+
+    members = apply_member_requests(t["members"], _t(spark, root, "member_requests"), password_key(spark))
+    next_members = keep("member_requests", "members", members["members"])
+    keep("member_requests", "rejected", members["rejected"])
+
+    accepted_log = log.join(t["loans"].select("loan_id"), "loan_id", "left_semi")
+    current = create_table_as(overdue_days(loan_due_date(t["loans"])), f"{run}/current_loans")
+    released = create_table_as(released_loans(accepted_log), f"{run}/released_loans")
+    loans = loan_cascade(current, released, next_members, t["catalogue"], t["fines"])
+    changed = {name: keep("loan_changes", name, loans[name]) for name in ("loans", "fines", "catalogue", "quarantine")}
+    keep("log_lost_items", "lost_removed", log_lost_items(changed["catalogue"]))
+
+    write_snapshot(spark, {"members": next_members, **{n: changed[n] for n in ("catalogue", "loans", "fines")}}, f"{run}/snapshot")
     verified = verify_snapshot(spark, f"{run}/snapshot", SNAPSHOT_TABLES)
-    steps = (spark.read.parquet(f"{run}/load_counts")
-             .select(F.lit("load").alias("step"), "table_name", F.col("rows_loaded").alias("rows"),
-                     F.lit(None).cast("boolean").alias("verified")))
-    steps = steps.unionByName(spark.read.parquet(f"{run}/lost_removed").agg(F.count(F.lit(1)).alias("rows"))
-                              .select(F.lit("log_lost_items").alias("step"),
-                                      F.lit("lost_removed").alias("table_name"), "rows",
-                                      F.lit(None).cast("boolean").alias("verified")))
-    steps = steps.unionByName(verified.select(F.lit("snapshot").alias("step"), "table_name",
-                                              F.col("row_count").alias("rows"),
-                                              F.col("matches").alias("verified")))
-    return steps
+    done.append(verified.select(F.lit("snapshot").alias("step"), "table_name", F.col("row_count").alias("rows"),
+                                F.col("matches").alias("verified")))
+    return reduce(DataFrame.unionByName, done)
 
 
 def _load_sql() -> str:

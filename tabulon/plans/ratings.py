@@ -119,6 +119,13 @@ def titles_at_rating_extremes(e: DataFrame) -> DataFrame:
                      F.count_if(F.col("avg_rating") == 1).alias("titles_mean_1"))
 
 
+def title_rating_distribution(e: DataFrame) -> DataFrame:
+    """(title, rating, n_ratings, share): how often each title got each rating value."""
+    counts = e.groupBy("title", "rating").agg(F.count(F.lit(1)).alias("n_ratings"))
+    totals = counts.groupBy("title").agg(F.sum("n_ratings").alias("n_title"))
+    return counts.join(totals, "title").select("title", "rating", "n_ratings", (F.col("n_ratings") / F.col("n_title")).alias("share"))
+
+
 def titles_rated_once(e: DataFrame) -> DataFrame:
     return ratings_per_title(e).agg(F.count_if(F.col("n_ratings") == 1).alias("n_titles"))
 
@@ -236,6 +243,7 @@ run_users_by_occupation = _on_enriched(users_by_occupation)
 run_users_by_age = _on_enriched(users_by_age)
 run_title_average_rating = _on_enriched(title_average_rating)
 run_titles_at_rating_extremes = _on_enriched(titles_at_rating_extremes)
+run_title_rating_distribution = _on_enriched(title_rating_distribution)
 run_titles_rated_once = _on_enriched(titles_rated_once)
 run_users_with_n_ratings = _on_enriched(users_with_n_ratings)
 run_approx_distinct_users_by_state = _on_enriched(approx_distinct_users_by_state)
@@ -352,3 +360,7 @@ TITLE_WORD_FREQUENCIES_SQL = _with_enriched(f"""
 SELECT word, count(*) AS n FROM w
 WHERE length(word) >= 2 AND word NOT IN ({", ".join(repr(s) for s in TITLE_STOP_WORDS)})
 GROUP BY word""")
+
+TITLE_RATING_DISTRIBUTION_SQL = _with_enriched("""
+SELECT title, rating, count(*) AS n_ratings, count(*) / sum(count(*)) OVER (PARTITION BY title) AS share
+FROM e GROUP BY title, rating""")

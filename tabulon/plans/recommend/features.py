@@ -87,6 +87,14 @@ class RecommenderModel:
         return self.split.filter(F.col("side") == "test").select("user_id", "title").distinct()
 
 
+def rating_lists(train: DataFrame) -> DataFrame:
+    """(user_id, titles, ratings): each user's row of the sparse rating matrix, titles in
+    code-point order.  A row is at most as long as the catalogue."""
+    row = F.sort_array(F.collect_list(F.struct("title", "r")))
+    return (train.groupBy("user_id").agg(row.alias("row"))
+            .select("user_id", F.col("row.title").alias("titles"), F.col("row.r").alias("ratings")))
+
+
 def rating_matrix(rows: DataFrame, titles: list[str] | None = None) -> DataFrame:
     """Mean rating per (user, title); with ``titles`` (a caller-bounded list) a wide table
     with one column per title and 0 where the user did not rate it."""

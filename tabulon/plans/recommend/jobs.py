@@ -6,7 +6,7 @@ from ...session import new_run_dir
 from ...sources.storage import write_tables
 from ..ratings import ENRICHED_SQL, enriched
 from .evaluate import holdout_evaluation
-from .features import RecommenderModel
+from .features import RecommenderModel, rating_lists
 from .predict import (content_demographic_prediction, content_item_prediction, content_prediction,
                       demographic_prediction, item_demographic_prediction, item_prediction,
                       NEEDS, predictions, three_way_prediction)
@@ -25,6 +25,7 @@ def run_split_ratings(spark, root):
     return m.split.select("user_id", "movie_id", "title", "rating", "side")
 
 
+def run_rating_matrix(spark, root): return rating_lists(fit(spark, root).train)
 def run_genre_similarity(spark, root): return genre_similarity(fit(spark, root))
 def run_item_similarity(spark, root): return item_similarity(fit(spark, root))
 def run_blend_similarity(spark, root): return blend_similarity(fit(spark, root), 0.4, 0.6)
@@ -146,3 +147,7 @@ SELECT user_id, title,
   / (CASE WHEN c IS NULL THEN 0 ELSE 0.4 END + CASE WHEN t IS NULL THEN 0 ELSE 0.55 END
      + CASE WHEN d IS NULL THEN 0 ELSE 0.05 END) END AS prediction
 FROM comp""")
+
+RATING_MATRIX_SQL = f"""
+WITH {_BASE.strip().rstrip(',')}
+SELECT user_id, list(title ORDER BY title) AS titles, list(r ORDER BY title) AS ratings FROM tr GROUP BY user_id"""

@@ -13,9 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: NULLs are written out, and timestamps with all six digits.
+TEXT_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+                "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def table_digest(df: DataFrame, table_name: str) -> DataFrame:
     """(table_name, row_count, checksum) of one table."""
-    text = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    text = F.to_json(F.struct(*[F.col(c) for c in df.columns]), TEXT_OPTIONS)
     digests = df.select(F.xxhash64(text).cast("decimal(38,0)").alias("h1"),
                         F.hash(text).cast("decimal(38,0)").alias("h2"))
     agg = digests.agg(F.count(F.lit(1)).alias("row_count"),

@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans.lending import AS_OF, latest_write_order, loan_cascade, loan_due_date, overdue_days
+from ..plans.lending import AS_OF, apply_loan_changes, latest_write_order, local_micros, loan_cascade, loan_due_date, overdue_days
 from ..session import new_run_dir
 from ..sources.schemas import LOANS
 from ..sources.tables import scan_table
-from .progress import batch_dir, commit, last_committed
+from .progress import batch_dir, commit, last_committed, table_pattern
 
 WRITE_FIELDS = ["member_id", "item_id", "loan_date", "return_date", "written_at"]
 
@@ -26,7 +26,7 @@ def _row() -> F.Column:
 
 
 def _earliest_order() -> list[F.Column]:
-    return [-F.unix_micros(F.col("written_at").cast("timestamp")), F.col("return_date").isNull(),
+    return [-local_micros(F.col("written_at")), F.col("return_date").isNull(),
             -F.unix_date(F.coalesce(F.col("return_date"), F.lit("1900-01-01").cast("date"))),
             -F.col("member_id"), -F.col("item_id"), -F.unix_date(F.col("loan_date"))]
 
@@ -75,12 +75,10 @@ OUTPUTS = ("loans_out", "quarantine", "loans", "fines", "catalogue")
 
 
 def start_loan_stream(spark: SparkSession, log_dir: str, members: DataFrame, catalogue: DataFrame,
-                      fines: DataFrame, run: str, as_of=AS_OF, glob: str | None = None,
+                      fines: DataFrame, run: str, as_of=AS_OF,
                       files_per_batch: int | None = None):
     """Start (or resume, with the same ``run``) the stream; returns the started query."""
     reader = spark.readStream.schema(LOANS)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     source = reader.parquet(log_dir)
@@ -107,9 +105,10 @@ def run_loan_changes_stream(spark, root, run: str | None = None):
     """Consume the loan write log of ``root`` as a stream and return the final loans
     with due dates, overdue days, live fines and item status."""
     run = run or new_run_dir(spark, "loan_stream")
-    query = start_loan_stream(spark, root, scan_table(spark, root, "members"),
-                              scan_table(spark, root, "catalogue"), scan_table(spark, root, "fines"),
-                              run, glob="loans.parquet")
+    others = [scan_table(spark, root, t) for t in ("members", "catalogue", "fines")]
+    query = start_loan_stream(spark, table_pattern(root, "loans"), *others, run)
     query.awaitTermination()
     last = last_committed(spark, run, 1 << 62)
+    if last is None:  # no writes arrived
+        return apply_loan_changes(scan_table(spark, root, "loans").limit(0), *others)["loans_out"]
     return spark.read.parquet(batch_dir(run, "loans_out", last))

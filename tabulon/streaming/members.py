@@ -12,20 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans.lending import DEMO_PASSWORD_KEY, apply_member_requests
+from ..plans.lending import apply_member_requests, password_key
 from ..session import new_run_dir
 from ..sources.schemas import MEMBER_REQUESTS
 from ..sources.tables import scan_table
-from .progress import batch_dir, commit, last_committed
+from .progress import batch_dir, commit, last_committed, table_pattern
 
 PARTS = ("members", "outcomes", "insert_keys", "rejected", "last_id")
 
 
 def start_member_stream(spark: SparkSession, request_dir: str, members: DataFrame, run: str,
-                        key: str, glob: str | None = None, files_per_batch: int | None = None):
+                        key: str, files_per_batch: int | None = None):
     reader = spark.readStream.schema(MEMBER_REQUESTS)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     source = reader.parquet(request_dir)
@@ -74,11 +72,13 @@ def start_member_stream(spark: SparkSession, request_dir: str, members: DataFram
             .trigger(availableNow=True).start())
 
 
-def run_member_requests_stream(spark, root, run: str | None = None, key: str = DEMO_PASSWORD_KEY):
+def run_member_requests_stream(spark, root, run: str | None = None):
     """Consume the member requests of ``root`` as a stream; returns the outcome per seq."""
     run = run or new_run_dir(spark, "member_stream")
-    query = start_member_stream(spark, root, scan_table(spark, root, "members"), run, key,
-                                glob="member_requests.parquet")
+    members, key = scan_table(spark, root, "members"), password_key(spark)
+    query = start_member_stream(spark, table_pattern(root, "member_requests"), members, run, key)
     query.awaitTermination()
     last = last_committed(spark, run, 1 << 62)
+    if last is None:  # no requests arrived
+        return apply_member_requests(members, scan_table(spark, root, "member_requests").limit(0), key)["outcomes"]
     return spark.read.parquet(batch_dir(run, "outcomes", last))

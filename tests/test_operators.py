@@ -12,7 +12,7 @@ from tabulon.sources.storage import append_rows
 def test_assign_keys_is_consecutive_in_order(spark):
     ids = random.Random(1).sample(range(10, 100_000), 500)
     df = spark.createDataFrame([(i,) for i in ids], "seq long").repartition(7)
-    got = sorted((r.seq, r.k) for r in assign_keys(df, "seq", 41, "k", buckets=16).collect())
+    got = sorted((r.seq, r.k) for r in assign_keys(df, "seq", 41, "k", partitions=16).collect())
     assert [k for _, k in got] == list(range(42, 42 + len(ids)))
 
 
