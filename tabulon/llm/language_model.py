@@ -44,9 +44,8 @@ def token_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     for text in texts:
         words = words_of(text)
         sizes.append(len(words) + 1)
-        out += map(digest, words)
-        out.append(END)
-    return np.array(out, np.uint64), np.array(sizes, np.int64)
+        out.append(np.fromiter((*map(digest, words), END), np.uint64, len(words) + 1))
+    return np.concatenate(out), np.array(sizes, np.int64)
 
 
 def pair_keys(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
