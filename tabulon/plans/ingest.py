@@ -7,10 +7,13 @@ schemas and enriching them must give exactly the enriched rows of the stored tab
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
 from ..session import new_run_dir
 from ..sources.delimited import (LATIN_1, read_csv_inferred, read_delimited, read_encoded,
                                  write_csv_with_header, write_delimited)
-from ..sources.schemas import MOVIES, RATINGS, USERS
+from ..sources.schemas import CATALOGUE, MOVIES, RATINGS, USERS
 from ..sources.tables import scan_table
 from .ratings import enrich_ratings
 
@@ -31,6 +34,20 @@ def read_rating_files(spark, paths: dict[str, str]):
             read_csv_inferred(spark, paths["location.csv"]))
 
 
+def load_catalogue_text(spark, paths: list[str]):
+    """Catalogue rows from files of JSON lines whose values are all text, in the declared types.
+
+    Columns are matched by name, and those that a file leaves out are NULL.  A publication
+    year such as '2006' becomes 1 January of that year.  Malformed lines, numbers and dates
+    stop the load.
+    """
+    as_text = StructType([StructField(f.name, StringType()) for f in CATALOGUE])
+    rows = spark.read.schema(as_text).option("mode", "FAILFAST").json(paths)
+    typed = {f.name: F.col(f.name).cast(f.dataType) for f in CATALOGUE}
+    typed["year_of_publication"] = F.make_date(F.col("year_of_publication").cast("int"), F.lit(1), F.lit(1))
+    return rows.select(*[column.alias(name) for name, column in typed.items()])
+
+
 def run_ingest_rating_files(spark, root):
     """Export the four rating sources as files, ingest them, and return the enriched rows."""
     paths = export_rating_files(spark, root, new_run_dir(spark, "rating_files"))

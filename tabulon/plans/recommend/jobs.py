@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from ...session import new_run_dir
-from ...sources.storage import write_tables
+from ...sources.storage import create_table_as, write_tables
 from ..ratings import ENRICHED_SQL, enriched
 from .evaluate import holdout_evaluation
-from .features import RecommenderModel, rating_lists
+from .features import RecommenderModel, rating_lists, user_demographics
 from .predict import (content_demographic_prediction, content_item_prediction, content_prediction,
                       demographic_prediction, item_demographic_prediction, item_prediction,
                       NEEDS, predictions, three_way_prediction)
 from .rank import top_n_recommendations
 from .similarity import blend_similarity, genre_similarity, item_similarity
+from .users import demographic_similarity_summary, similar_users
 
 
 def fit(spark, root) -> RecommenderModel:
@@ -31,6 +32,18 @@ def run_item_similarity(spark, root): return item_similarity(fit(spark, root))
 def run_blend_similarity(spark, root): return blend_similarity(fit(spark, root), 0.4, 0.6)
 
 
+def rating_users(spark, root):
+    """Distinct rating users with their attributes, stored once for the job."""
+    return create_table_as(user_demographics(enriched(spark, root)), new_run_dir(spark, "rating_users"))
+
+
+def run_similar_users(spark, root): return similar_users(rating_users(spark, root))
+
+
+def run_demographic_similarity_summary(spark, root):
+    return demographic_similarity_summary(rating_users(spark, root))
+
+
 def _predict(name, prediction):
     def job(spark, root):
         m = fit(spark, root)
@@ -148,6 +161,23 @@ SELECT user_id, title,
      + CASE WHEN d IS NULL THEN 0 ELSE 0.05 END) END AS prediction
 FROM comp""")
 
+_USER_PAIRS = f"""
+WITH ud AS (SELECT DISTINCT user_id, gender, age, occupation, zipcode FROM ({ENRICHED_SQL})),
+m AS (SELECT a.user_id, b.user_id AS other, a.gender AS gender_a, a.age AS age_a, a.occupation AS occupation_a,
+             b.gender AS gender_b, b.age AS age_b, b.occupation AS occupation_b,
+             CAST(a.gender = b.gender AS INT) + CAST(a.age = b.age AS INT)
+             + CAST(a.occupation = b.occupation AS INT) + CAST(a.zipcode = b.zipcode AS INT) AS matching
+      FROM ud a JOIN ud b ON a.user_id <> b.user_id)"""
+SIMILAR_USERS_SQL = f"""{_USER_PAIRS}
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY matching DESC, other) AS rank,
+       other AS similar_user_id, matching / 4.0 AS similarity
+FROM m WHERE matching > 0 QUALIFY rank <= 10"""
+DEMOGRAPHIC_SIMILARITY_SUMMARY_SQL = f"""{_USER_PAIRS}
+SELECT gender_a, age_a, occupation_a, gender_b, age_b, occupation_b, matching, count(*) AS n_pairs FROM m
+WHERE (gender_a, age_a, occupation_a) < (gender_b, age_b, occupation_b)
+   OR ((gender_a, age_a, occupation_a) = (gender_b, age_b, occupation_b) AND user_id < other)
+GROUP BY ALL"""
+
 RATING_MATRIX_SQL = f"""
 WITH {_BASE.strip().rstrip(',')}
 SELECT user_id, list(title ORDER BY title) AS titles, list(r ORDER BY title) AS ratings FROM tr GROUP BY user_id"""
