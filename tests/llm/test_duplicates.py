@@ -85,6 +85,18 @@ def test_compact_windows_are_the_wide_nodes_of_the_cartesian_tree():
         assert want == set(zip(*map(np.ndarray.tolist, passages.compact_windows(hashes, width, passages.FUNCTIONS[0]))))
 
 
+def test_every_shared_part_of_a_stretch_is_found():
+    def parts(*runs):
+        mine = np.arange(sum(n for n, _ in runs), dtype="<u4")
+        common = np.repeat([known for _, known in runs], [n for n, _ in runs])
+        return [p[:2] for p in passages.shared_parts(mine.tobytes(), mine[common].tobytes(), 46, 0.8)]
+
+    assert parts((100, True), (20, False), (60, True)) == [(0, 100), (120, 180)]
+    assert parts((60, True), (20, False), (100, True)) == [(0, 60), (80, 180)]
+    assert parts((40, True), (8, False), (10, True)) == parts((10, True), (8, False), (40, True)) == [(0, 58)]
+    assert parts((5, False), (45, True), (30, False)) == parts((9, False)) == []
+
+
 def test_repeated_passages_are_found_and_cut(spark):
     draw = random.Random(6)
     shared = text_of(draw, 70)
