@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -134,48 +135,66 @@ def improve(bins: list[tuple[Pattern, int]], capacity: int, steps: int) -> list[
     and a pattern is repeated as often as the pieces allow.  A branch ends once its waste
     rules out a better packing than the best one so far.
     """
-    counts = sum((Counter({s: n * times for s, n in pattern.items()}) for pattern, times in bins), Counter())
-    total, best = sum(s * n for s, n in counts.items()), bins
-    stack = [(counts, 0, [])]
+    counts = np.zeros(capacity + 1, np.int64)
+    for pattern, times in bins:
+        for length, n in pattern.items():
+            counts[length] += n * times
+    total, fewest, best = int(counts @ np.arange(capacity + 1)), sum(n for _, n in bins), None
+    # a branch holds the counts before its last pattern, which its siblings share, and a link to the patterns before
+    stack = [(counts, 0, None)]
     while stack and steps:
         steps -= 1
         left, waste, used = stack.pop()
-        allowed = (sum(n for _, n in best) - 1) * capacity - total
+        allowed = (fewest - 1) * capacity - total
         if allowed < 0:
             break
         if waste > allowed:
             continue
-        if not left:
-            best = used
+        if used:
+            left = left.copy()
+            for length, n in used[0].items():
+                left[length] -= n * used[1]
+        lengths = np.flatnonzero(left)
+        if not len(lengths):
+            best, fewest = used, (total + waste) // capacity
             continue
-        largest = max(left)
-        rest = left - Counter({largest: 1})
+        rest = Counter(dict(zip(lengths.tolist(), left[lengths].tolist())))
+        largest = int(lengths[-1])
+        rest[largest] -= 1
         for filling in reversed(fillings(rest, capacity - largest) or [{}]):
-            pattern = Counter(filling) + Counter({largest: 1})
-            times = min(left[s] // n for s, n in pattern.items())
-            stack.append((left - Counter({s: n * times for s, n in pattern.items()}),
-                          waste + times * room_left(pattern, capacity), [*used, (dict(pattern), times)]))
-    return best
+            pattern = dict(Counter(filling) + Counter({largest: 1}))
+            times = min(int(left[s]) // n for s, n in pattern.items())
+            stack.append((left, waste + times * room_left(pattern, capacity), (pattern, times, used)))
+    if best is None:
+        return bins
+    found = []
+    while best:
+        pattern, times, best = best
+        found.append((pattern, times))
+    return found
 
 
 def complete_bins(counts: dict[int, int], capacity: int = CAPACITY, reopened: int = 64, steps: int = 2_000) -> list[tuple[Pattern, int]]:
     """Filling patterns and how often each is used, for all pieces in ``counts``.
 
-    The best-fit packing is the first incumbent.  If it uses more sequences than the total
-    length needs, its ``reopened`` emptiest sequences, which hold nearly all the waste, are
-    packed anew by bin completion.  ``steps`` bounds that search, and the result is always a
-    complete packing.
+    The best-fit packing is the first incumbent.  While it uses more sequences than the total
+    length needs, bin completion packs all pieces anew, and then those of the ``reopened``
+    emptiest sequences, where it gets further in as many steps.  ``steps`` bounds each search,
+    beside two for each length, and the result is always a complete packing.
     """
+    total = sum(s * n for s, n in counts.items())
     bins = best_fit(Counter({s: n for s, n in counts.items() if n}), capacity)
-    if sum(n for _, n in bins) * capacity - sum(s * n for s, n in counts.items()) < capacity:
-        return bins
-    kept, loose = [], []
-    for pattern, times in sorted(bins, key=lambda b: -room_left(b[0], capacity)):
-        taken = min(times, reopened)
-        reopened -= taken
-        loose += [(pattern, taken)] if taken else []
-        kept += [(pattern, times - taken)] if times > taken else []
-    return kept + improve(loose, capacity, steps)
+    for most in (sum(n for _, n in bins), reopened):
+        if sum(n for _, n in bins) * capacity - total < capacity:
+            break
+        kept, loose = [], []
+        for pattern, times in sorted(bins, key=lambda b: -room_left(b[0], capacity)):
+            taken = min(times, most)
+            most -= taken
+            loose += [(pattern, taken)] if taken else []
+            kept += [(pattern, times - taken)] if times > taken else []
+        bins = kept + improve(loose, capacity, steps + 2 * len(counts))
+    return bins
 
 
 def rank_in_length(pieces: DataFrame, shard_rows: int = 10_000) -> DataFrame:

@@ -79,6 +79,8 @@ def test_bin_completion_places_every_piece():
         assert sum(n for _, n in bins) <= sum(n for _, n in packing.best_fit(counts, 64))
     # best fit needs three sequences for 5 + 5, 4 + 3 + 3 when it starts with 5 + 4
     assert sum(n for _, n in packing.complete_bins({5: 2, 4: 1, 3: 2}, 10)) == 2
+    # waste spread over thousands of sequences: best fit needs 11,000
+    assert sum(n for _, n in packing.complete_bins({1028: 6000, 520: 6000, 516: 6000, 504: 12000})) == 9000
 
 
 def test_pieces_round_trip_with_source_bytes(spark):
