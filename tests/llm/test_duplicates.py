@@ -111,3 +111,23 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert 3 not in cut and cut[2].split() == texts[2][:20] and cut[4].split() == texts[4][:10] + texts[4][80:]
     assert all(cut[i] == rows[i][1] for i in (0, 1, 5, 6, 7)) and cut[99] is None and cut[None] == rows[8][1]
     assert passages.repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_passages_around_a_common_line_and_near_copies_are_all_found(spark):
+    draw = random.Random(8)
+    texts, want = [], set()
+    for _ in range(40):  # earlier documents hold just the line that two later ones have in a longer passage
+        line = text_of(draw, 40)
+        texts += [text_of(draw, 30) + line + text_of(draw, 30) for _ in range(3)]
+        shared = text_of(draw, 10) + line + text_of(draw, 10)
+        texts += [text_of(draw, 30) + shared + text_of(draw, 30) for _ in range(2)]
+        want.add((len(texts) - 1, len(texts) - 2))
+    for n in range(200):  # one changed word in 50, or two in 60
+        shared = text_of(draw, 50 + n % 2 * 10)
+        edited = list(shared)
+        for at in draw.sample(range(5, len(shared) - 5), 1 + n % 2):
+            edited[at] = "new"
+        texts += [text_of(draw, 30) + shared + text_of(draw, 30), text_of(draw, 20) + edited + text_of(draw, 30)]
+        want.add((len(texts) - 1, len(texts) - 2))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    assert {(r.doc_id, r.other_id) for r in passages.repeated_passages(docs).collect()} == want
