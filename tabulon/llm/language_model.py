@@ -207,7 +207,7 @@ def score_chunks(docs: DataFrame, answers: DataFrame, n_ranges: int, total: int,
         score, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double")
 
 
-def score_texts(docs: DataFrame, train: Column, least_pair: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, train: Column, least_pair: int = 1) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) of every row.
 
     The model learns from the rows where ``train`` holds and scores all of them, in base-10

@@ -14,7 +14,7 @@ ODD_TEXTS = [None, "", " ", "A b\tC\n", "naïve İ Ω x ý 漢字🙂", "<|end
 
 
 def test_katz_scores_equal_the_recursion_and_sum_to_one(spark):
-    texts = ["a b c a b d", "a b c", "b c a b", "d d a"] * 3
+    texts = ["a b c a b d", "a b c", "b c a b", "d d a"] * 3 + ["c d b"]  # c d and d b occur once
     rows = [(i, t, True) for i, t in enumerate(texts)] + [(100 + i, t, False) for i, t in enumerate(["", "a", "A b", "c zz d"])] + [(200, None, None)]
     got = {r.doc_id: r for r in language_model.score_texts(
         spark.createDataFrame(rows, "doc_id bigint, text string, train boolean"), F.col("train")).collect()}
@@ -25,12 +25,12 @@ def test_katz_scores_equal_the_recursion_and_sum_to_one(spark):
         pairs.update(zip(["START", *tokens], tokens))
         contexts.update(["START", *tokens[:-1]])
     total = sum(words.values())
-    d1, d2 = language_model.discounts(Counter(words.values())), language_model.discounts(Counter(pairs.values()), 2)
+    d1, d2 = language_model.discounts(Counter(words.values())), language_model.discounts(Counter(pairs.values()))
     factor = lambda n, d: d[n] if n < len(d) else 1.0
     single = {w: factor(n, d1) * n / (total + 1) for w, n in words.items()}
 
     def chance(context, word):
-        stored = {w: factor(n, d2) * n / (contexts[context] + 1) for (c, w), n in pairs.items() if c == context and n > 1}
+        stored = {w: factor(n, d2) * n / (contexts[context] + 1) for (c, w), n in pairs.items() if c == context}
         if word in stored:
             return stored[word]
         weight = (1 - sum(stored.values())) / (1 - sum(single[w] for w in stored))
