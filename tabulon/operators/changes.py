@@ -12,7 +12,7 @@ from ..sources.storage import create_table_as
 
 
 def assign_keys(batch: DataFrame, order_by: str, start_after: Column | int, out: str,
-                partitions: int = 64) -> DataFrame:
+                partitions: int | None = None) -> DataFrame:
     """Consecutive ids start_after + 1, + 2, ... in ``order_by`` order (unique values)."""
     start = start_after if isinstance(start_after, Column) else F.lit(start_after)
     return (rank_keys(batch, order_by, "_rank", partitions)
@@ -47,15 +47,17 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -
     return df.groupBy(*key).agg(best.alias("_best")).select("_best._row.*")
 
 
-def rank_keys(df: DataFrame, order_by: str, out: str, partitions: int = 64) -> DataFrame:
+def rank_keys(df: DataFrame, order_by: str, out: str, partitions: int | None = None) -> DataFrame:
     """Dense 0-based ids in ``order_by`` order (unique values of any orderable type).
 
     Rows are cut into ranges of about equal size, numbered inside each range, and offset
-    by the sizes of the ranges before; no single task numbers the whole table.  The cut
+    by the sizes of the ranges before; no single task numbers the whole table.  Unless
+    ``partitions`` sets their number, adaptive execution joins small ranges, so a small table
+    has one.  The cut
     comes from a sample, so the rows are written once with their range, and numbers and
     sizes are both taken from the stored rows.
     """
-    ranged = create_table_as(df.repartitionByRange(partitions, order_by).withColumn("_p", F.spark_partition_id()),
+    ranged = create_table_as(df.repartitionByRange(*([partitions] if partitions else []), order_by).withColumn("_p", F.spark_partition_id()),
                              new_run_dir(df.sparkSession, "ranges"))
     numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_p").orderBy(order_by)))
     sizes = ranged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))

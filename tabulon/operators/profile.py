@@ -57,7 +57,7 @@ def value_counts(long: DataFrame) -> DataFrame:
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c")))
 
 
-def ranks_of_counts(counts: DataFrame, partitions: int = 64) -> DataFrame:
+def ranks_of_counts(counts: DataFrame) -> DataFrame:
     """(column_name, value, start, end): each distinct value of a column and the 0-based
     ranks [start, end) its copies take in ascending order, from (column_name, value, c).
 
@@ -65,7 +65,7 @@ def ranks_of_counts(counts: DataFrame, partitions: int = 64) -> DataFrame:
     the counts of the same column in earlier ranges, so no task sees a whole column.  The
     cut comes from a sample, so it is stored once and read by both steps.
     """
-    ranged = create_table_as(counts.repartitionByRange(partitions, "column_name", "value")
+    ranged = create_table_as(counts.repartitionByRange("column_name", "value")
                              .withColumn("_p", F.spark_partition_id()), new_run_dir(counts.sparkSession, "value_ranges"))
     inside = Window.partitionBy("_p", "column_name").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

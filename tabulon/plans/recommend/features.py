@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ...sources.storage import create_table_as
 from ..ratings import genre_labels
 
 DEMOGRAPHIC_ATTRIBUTES = ["gender", "age", "occupation", "zipcode"]
@@ -75,13 +76,19 @@ class RecommenderModel:
         return cls(split=split, train=training_ratings(split), title_genres=tg,
                    genre_sizes=genre_set_sizes(tg), users=user_demographics(e), hot_rows=hot_rows)
 
-    def stored(self, path: str) -> "RecommenderModel":
+    def stored(self, path: str, training: bool = True) -> "RecommenderModel":
         """Write the split rows once as parquet under ``path`` and rebuild the model on
         the stored copy: every branch of a scoring plan then scans that table (with
-        column pruning) instead of recomputing the enrichment joins, and lineage is cut."""
-        self.split.write.mode("errorifexists").parquet(path)
-        split = self.split.sparkSession.read.parquet(path)
-        return RecommenderModel.from_split(split, self.hot_rows)
+        column pruning) instead of recomputing the enrichment joins, and lineage is cut.
+
+        With ``training``, the mean training ratings and the titles' genres are stored too,
+        for plans that read them in several branches."""
+        model = RecommenderModel.from_split(create_table_as(self.split, f"{path}/split"), self.hot_rows)
+        if not training:
+            return model
+        genres = create_table_as(model.title_genres, f"{path}/title_genres")
+        return replace(model, train=create_table_as(model.train, f"{path}/train"), title_genres=genres,
+                       genre_sizes=genre_set_sizes(genres))
 
     def test_pairs(self) -> DataFrame:
         return self.split.filter(F.col("side") == "test").select("user_id", "title").distinct()

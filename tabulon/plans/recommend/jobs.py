@@ -2,32 +2,35 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from ...session import new_run_dir
 from ...sources.storage import create_table_as, write_tables
-from ..ratings import ENRICHED_SQL, enriched
-from .evaluate import holdout_evaluation
+from ...sources.tables import scan_table
+from ..ratings import DECODE_USER_CODES_SQL, ENRICHED_SQL, decode_user_codes, enriched
+from .evaluate import best_configuration, holdout_evaluation
 from .features import RecommenderModel, rating_lists, user_demographics
+from .newcomers import new_user_recommendations
 from .predict import (content_demographic_prediction, content_item_prediction, content_prediction,
                       demographic_prediction, item_demographic_prediction, item_prediction,
                       NEEDS, predictions, three_way_prediction)
-from .rank import top_n_recommendations
+from .rank import METHODS, top_n_recommendations
 from .similarity import blend_similarity, genre_similarity, item_similarity
 from .users import demographic_similarity_summary, similar_users
 
 
-def fit(spark, root) -> RecommenderModel:
+def fit(spark, root, training: bool = True) -> RecommenderModel:
     """Split the enriched rows and store the model inputs once for the job."""
-    path = new_run_dir(spark, "recommender") + "/split"
-    return RecommenderModel.fit(enriched(spark, root)).stored(path)
+    return RecommenderModel.fit(enriched(spark, root)).stored(new_run_dir(spark, "recommender"), training)
 
 
 def run_split_ratings(spark, root):
-    m = fit(spark, root)
+    m = fit(spark, root, training=False)
     return m.split.select("user_id", "movie_id", "title", "rating", "side")
 
 
-def run_rating_matrix(spark, root): return rating_lists(fit(spark, root).train)
-def run_genre_similarity(spark, root): return genre_similarity(fit(spark, root))
+def run_rating_matrix(spark, root): return rating_lists(fit(spark, root, training=False).train)
+def run_genre_similarity(spark, root): return genre_similarity(fit(spark, root, training=False))
 def run_item_similarity(spark, root): return item_similarity(fit(spark, root))
 def run_blend_similarity(spark, root): return blend_similarity(fit(spark, root), 0.4, 0.6)
 
@@ -76,6 +79,29 @@ def run_top_n_recommendations(spark, root):
     return spark.read.parquet(path)
 
 
+def run_new_user_recommendations(spark, root):
+    """Write the top-10 table of the registered users whom no rating describes, return it."""
+    recs = new_user_recommendations(fit(spark, root), decode_user_codes(scan_table(spark, root, "users")))
+    path = write_tables(spark, "new_user_recommendations", {"recommendations": recs})["recommendations"]
+    return spark.read.parquet(path)
+
+
+def run_recommend_with_best_predictor(spark, root):
+    """Evaluate all configurations, then publish the top-10 table of the best one only.
+
+    The metrics are written first, and the winner read from them decides what is computed next.
+    """
+    m = fit(spark, root)
+    metrics = write_tables(spark, "best_predictor", {"metrics": holdout_evaluation(m)})["metrics"]
+    name, *weights = best_configuration(spark.read.parquet(metrics))
+    train_only = next(only for method, _, only in METHODS if method == name)
+    recs = top_n_recommendations(m, 10, [(name, tuple(w for w in weights if w is not None) or None, train_only)])
+    named = [F.lit(w).cast("double").alias(c) for c, w in zip(("w_content", "w_item", "w_demographic"), weights)]
+    recs = recs.select(F.col("method").alias("predictor"), *named, "user_id", "rank", "title", "score")
+    path = write_tables(spark, "best_predictor", {"recommendations": recs})["recommendations"]
+    return spark.read.parquet(path)
+
+
 # ---- SQL of the expected results (DuckDB dialect): the formulas written out directly --------------
 
 _BASE = f"""
@@ -161,6 +187,18 @@ SELECT user_id, title,
      + CASE WHEN d IS NULL THEN 0 ELSE 0.05 END) END AS prediction
 FROM comp""")
 
+NEW_USER_RECOMMENDATIONS_SQL = _sql(f"""
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, title) AS INT) AS rank, title, score
+FROM (SELECT u.user_id, tt.title, round(coalesce(sum(sv.sr) / any_value(d.den), 0), 9) AS score
+      FROM (SELECT DISTINCT * FROM ({DECODE_USER_CODES_SQL}) WHERE user_id NOT IN (SELECT user_id FROM ud)) u CROSS JOIN tt
+      LEFT JOIN sv ON sv.title = tt.title AND (sv.k, sv.v) IN
+           (('gender', u.gender), ('age', u.age), ('occupation', u.occupation), ('zipcode', u.zipcode))
+      LEFT JOIN (SELECT p.user_id, sum(nv.nu) AS den FROM ({DECODE_USER_CODES_SQL}) p JOIN nv ON (nv.k, nv.v) IN
+           (('gender', p.gender), ('age', p.age), ('occupation', p.occupation), ('zipcode', p.zipcode)) GROUP BY p.user_id) d
+           ON d.user_id = u.user_id
+      GROUP BY u.user_id, tt.title)
+QUALIFY rank <= 10""")
+
 _USER_PAIRS = f"""
 WITH ud AS (SELECT DISTINCT user_id, gender, age, occupation, zipcode FROM ({ENRICHED_SQL})),
 m AS (SELECT a.user_id, b.user_id AS other, a.gender AS gender_a, a.age AS age_a, a.occupation AS occupation_a,

@@ -17,9 +17,9 @@ def test_matches_expected_sql(spark, request, which, name):
     assert_same(df, root, getattr(jobs, f"{name.upper()}_SQL"))
 
 
-@pytest.mark.parametrize("name", ["similar_users", "demographic_similarity_summary"])
+@pytest.mark.parametrize("name", ["similar_users", "demographic_similarity_summary", "new_user_recommendations"])
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
-def test_user_similarity_equals_comparing_all_pairs(spark, request, which, name):
+def test_equals_comparing_all_pairs(spark, request, which, name):
     root = request.getfixturevalue(which)
     df = getattr(jobs, f"run_{name}")(spark, root)
     assert_same(df, root, getattr(jobs, f"{name.upper()}_SQL"))

@@ -1,11 +1,14 @@
+import json
 import random
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tabulon.plans.recommend.evaluate import SWEEP_GRID, configured_prediction, holdout_evaluation
+from tabulon.plans.recommend import jobs, rank
+from tabulon.plans.recommend.evaluate import SWEEP_GRID, best_configuration, configured_prediction, holdout_evaluation
 from tabulon.plans.recommend.features import RecommenderModel
+from tabulon.plans.recommend.newcomers import rank_for_profiles
 from tabulon.plans.recommend.predict import component_scores
 from tabulon.plans.recommend.rank import METHODS, top_n_recommendations
 from tabulon.plans.recommend.similarity import (demographic_similarity, genre_similarity,
@@ -130,3 +133,58 @@ def test_holdout_metrics_match_a_direct_count(spark):
         assert row.accuracy == pytest.approx((tp + tn) / len(pdf) if len(pdf) else 0.0)
         assert row.precision == pytest.approx(tp / (tp + fp) if tp + fp else 0.0)
         assert row.recall == pytest.approx(tp / (tp + fn) if tp + fn else 0.0)
+
+
+def test_profiles_read_deeper_lists_until_the_best_are_certain(spark):
+    model = RecommenderModel.from_split(_random_split(spark, seed=5, users=30, titles=25, rows=300), hot_rows=50)
+    asked = [(1, "Male", "18-24", "Lawyer", "501"), (2, "Male", "18-24", "Lawyer", "501"), (3, "Female", None, "Artist", "1"),
+             (4, "X", "Y", "Z", None), (5, None, None, None, None)]
+    users = spark.createDataFrame(asked, "user_id bigint, gender string, age string, occupation string, zipcode string")
+    got = rank_for_profiles(model, users, 4, depth=1)
+    assert rank_for_profiles(model, users, 4, depth=1000).exceptAll(got).count() == 0 and got.count() == 4 * 4
+    people = {r.user_id: tuple(r)[1:] for r in model.users.select("user_id", "gender", "age", "occupation", "zipcode").collect()}
+    rated = {(r.user_id, r.title): r.r for r in model.train.collect()}
+    titles = sorted({t for _, t in rated})
+    for _, *profile in asked:
+        weight = {v: sum(a == b for a, b in zip(profile, who)) for v, who in people.items()}
+        total = sum(weight.values())
+        score = {t: round(sum(w * rated.get((v, t), 0) for v, w in weight.items()) / total, 9) if total else 0.0 for t in titles}
+        want = sorted(titles, key=lambda t: (-score[t], t))[:4]
+        key = json.dumps({k: v for k, v in zip(("gender", "age", "occupation", "zipcode"), profile) if v is not None}, separators=(",", ":"))
+        mine = got.filter(F.col("profile") == key).orderBy("rank").collect()
+        assert [(r.rank, r.title) for r in mine] == list(enumerate(want, 1)) and [r.score for r in mine] == [score[t] for t in want]
+
+
+def test_best_configuration_breaks_ties_by_accuracy_and_order(spark):
+    rows = [(*cfg[:1], *[None if w is None else float(w) for w in cfg[1:]], 0.5 + (i in (3, 5, 9)) / 10 + 1e-12 * i, 0.6 + (i in (5, 9)) / 10)
+            for i, cfg in enumerate(SWEEP_GRID)]
+    metrics = spark.createDataFrame(rows, "predictor string, w_content double, w_item double, w_demographic double, f1 double, accuracy double")
+    assert best_configuration(metrics) == SWEEP_GRID[5]
+
+
+def test_only_the_components_of_a_method_are_computed(spark, monkeypatch):
+    model = RecommenderModel.from_split(_random_split(spark), hot_rows=3)
+    every = top_n_recommendations(model, 3)
+
+    def unwanted(*_):
+        raise AssertionError("not needed")
+    monkeypatch.setattr(rank, "directed_item_similarity", unwanted)
+    monkeypatch.setattr(rank, "attribute_rating_sums", unwanted)
+    content = top_n_recommendations(model, 3, METHODS[:1])
+    assert content.exceptAll(every.filter("method = 'content'")).count() == 0 and content.count() > 0
+
+
+def test_best_predictor_publishes_its_own_top_list(spark, sf0001):
+    got = jobs.run_recommend_with_best_predictor(spark, sf0001)
+    cfg = best_configuration(holdout_evaluation(jobs.fit(spark, sf0001)))
+    (used,) = got.select("predictor", "w_content", "w_item", "w_demographic").distinct().collect()
+    assert tuple(used) == cfg
+    model = jobs.fit(spark, sf0001)
+    some = model.users.select("user_id").orderBy("user_id").limit(40)
+    every_pair = some.crossJoin(model.title_genres.select("title").distinct())  # brute force for a few users, test only
+    scores = component_scores(model, every_pair).select("user_id", "title", F.round(configured_prediction(*cfg), 9).alias("score"), "title_in_train")
+    if not cfg[0] in ("content", "content_demographic"):
+        scores = scores.filter("title_in_train")
+    want = scores.filter("score IS NOT NULL").toPandas().sort_values(["user_id", "score", "title"], ascending=[True, False, True]).groupby("user_id").head(10)
+    mine = got.join(some, "user_id").orderBy("user_id", "rank").collect()
+    assert [(r.user_id, r.title, r.score) for r in mine] == list(want[["user_id", "title", "score"]].itertuples(index=False, name=None))
