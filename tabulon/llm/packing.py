@@ -9,6 +9,7 @@ its length, so any number of documents is packed as one set.
 from __future__ import annotations
 
 import os
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
@@ -100,14 +101,25 @@ def best_fit(counts: Counter, capacity: int) -> list[tuple[Pattern, int]]:
     return [b for bins in open_bins.values() for b in bins]
 
 
-def fillings(counts: Counter, room: int, most: int = 8, steps: int = 2_000) -> list[Pattern]:
+def fillings(counts: Pattern, room: int, most: int = 8, steps: int = 2_000) -> list[Pattern]:
     """Undominated ways to fill ``room`` with available pieces, least waste first.
 
     A filling is dominated if an available piece still fits beside it, or fits in place of
     a smaller piece of it.
     """
     sizes = sorted((s for s, n in counts.items() if n and s <= room), reverse=True)
+    rising = sizes[::-1]
     found: list[tuple[int, Pattern]] = []
+
+    def fits_above(size: int, space: int, chosen: Pattern) -> bool:
+        """Whether a piece is left that is longer than ``size`` by at most ``space``."""
+        at = bisect_right(rising, size)
+        while at < len(rising) and rising[at] <= size + space:
+            if chosen.get(rising[at], 0) < counts[rising[at]]:
+                return True
+            at += 1
+        return False
+
     stack = [(0, room, {})]
     while stack and steps and len(found) < most:
         steps -= 1
@@ -115,8 +127,7 @@ def fillings(counts: Counter, room: int, most: int = 8, steps: int = 2_000) -> l
         while at < len(sizes) and (sizes[at] > space or chosen.get(sizes[at], 0) >= counts[sizes[at]]):
             at += 1
         if at == len(sizes):
-            free = [s for s in sizes if chosen.get(s, 0) < counts[s]]
-            if not any(s <= space or any(c < s <= c + space for c in chosen) for s in free):
+            if not any(fits_above(size, space, chosen) for size in (0, *chosen)):
                 found.append((space, chosen))
             continue
         stack.append((at + 1, space, chosen))
@@ -158,7 +169,7 @@ def improve(bins: list[tuple[Pattern, int]], capacity: int, steps: int) -> list[
         if not len(lengths):
             best, fewest = used, (total + waste) // capacity
             continue
-        rest = Counter(dict(zip(lengths.tolist(), left[lengths].tolist())))
+        rest = dict(zip(lengths.tolist(), left[lengths].tolist()))
         largest = int(lengths[-1])
         rest[largest] -= 1
         for filling in reversed(fillings(rest, capacity - largest) or [{}]):
