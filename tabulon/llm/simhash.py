@@ -150,14 +150,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The document with the smallest doc_id of every group of near-duplicates.
+    """The document with the smallest doc_id of every group of near-duplicates, all columns kept.
 
-    All columns are kept.  Of rows that repeat a doc_id one stays; rows without a doc_id
-    cannot be told apart and are dropped.
+    Rows are told apart by doc_id and text together.  So a row without doc_id stays if no
+    row of its group has one, and different texts under one doc_id stay both.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    kept = found.filter("doc_id = component_id").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi").dropDuplicates(["doc_id"])
+    named = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = near_duplicates(named.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_bits)
+    groups = found.select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = (named.select("_row", "doc_id").distinct().join(groups, "_row")
+            .groupBy("component_id").agg(F.min(order).alias("first")).select("first._row"))
+    return named.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def run_simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,7 +62,10 @@ def test_one_document_of_each_group_stays(spark):
     groups = {r.doc_id: r.component_id for r in simhash.near_duplicates(docs).collect()}
     assert groups == {1: 1, 3: 1, 9: 1, 2: 2, 5: 5, 7: 5, None: None}
     kept = simhash.keep_one_of_each(docs)
-    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 5]
+    assert kept.columns == docs.columns and sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [
+        (0, "x y"), (1, same), (2, other), (5, "")]
+    twice = spark.createDataFrame([(1, same), (1, other), (1, other), (None, same), (None, other + " b c d e")], "doc_id bigint, text string")
+    assert sorted(r.text for r in simhash.keep_one_of_each(twice).collect() if r.doc_id == 1) == sorted([same, other])
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
