@@ -30,7 +30,10 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     before = spark.conf.get(DROP_SHUFFLES, None)
     spark.conf.set(DROP_SHUFFLES, "true")
     try:
-        return create_table_as(df, new_run_dir(spark, job))
+        path = new_run_dir(spark, job)
+        table = create_table_as(df, path)
+        table._written_to = path
+        return table
     finally:
         if before is None:
             spark.conf.unset(DROP_SHUFFLES)
@@ -38,6 +41,18 @@ def stored(df: DataFrame, job: str) -> DataFrame:
             spark.conf.set(DROP_SHUFFLES, before)
 
 
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that ``stored`` returned, once nothing reads them any more.
+
+    Any other DataFrame is left alone.
+    """
+    path = table.__dict__.pop("_written_to", None)
+    if path is not None:
+        spark = table.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import xxhash
 
-from tabulon.llm import passages, simhash
+from tabulon.llm import common, passages, simhash
 from tabulon.llm.components import components
 
 
@@ -134,3 +134,14 @@ def test_passages_around_a_common_line_and_near_copies_are_all_found(spark):
         want.add((len(texts) - 1, len(texts) - 2))
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
     assert {(r.doc_id, r.other_id) for r in passages.repeated_passages(docs).collect()} == want
+
+
+def test_intermediate_tables_are_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "new_run_dir", lambda _, job: str(tmp_path / job))
+    shared = " ".join(text_of(random.Random(3), 70))
+    docs = spark.createDataFrame([(1, shared), (2, shared)], "doc_id bigint, text string")
+    assert passages.repeated_passages(docs).count() == 1
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["exact-repeats", "passage-candidates", "passage-words"]
+    common.discard(docs)
+    common.discard(spark.read.parquet(str(tmp_path / "exact-repeats")))  # not a table of its own
+    assert (tmp_path / "exact-repeats").exists()
