@@ -123,6 +123,12 @@ def exact_quantiles(long: DataFrame, fractions=QUANTILES, store: str | None = No
     return picked.groupBy("column_name").agg(*aggs)
 
 
+def every_column(df: DataFrame, cols: Sequence[str], found: DataFrame, counts: list[str]) -> DataFrame:
+    """``found`` with a row for each of ``cols``, counts 0 where a column has no values."""
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(found, "column_name", "left").fillna(0, counts)
+
+
 def describe_numeric(df: DataFrame, cols: Sequence[str], store: str | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles per column.
 
@@ -135,7 +141,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], store: str | None = Non
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
     q = exact_quantiles(long, store=store).select("column_name", F.col("q0").alias("q25"), F.col("q1").alias("q50"),
                                      F.col("q2").alias("q75"))
-    return agg.join(q, "column_name", "left").select(
+    return every_column(df, cols, agg.join(q, "column_name", "left"), ["n"]).select(
         "column_name", "n", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
@@ -146,7 +152,7 @@ def approx_describe_numeric(df: DataFrame, cols: Sequence[str], accuracy: int =
     agg = long.groupBy("column_name").agg(
         F.count("value").alias("n"), F.avg("value").alias("mean"), F.min("value").alias("min"),
         F.percentile_approx("value", QUANTILES, accuracy).alias("_q"), F.max("value").alias("max"))
-    return agg.select("column_name", "n", "mean", "min", F.col("_q")[0].alias("q25"),
+    return every_column(df, cols, agg, ["n"]).select("column_name", "n", "mean", "min", F.col("_q")[0].alias("q25"),
                       F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max")
 
 
@@ -158,5 +164,5 @@ def describe_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     agg = per_value.groupBy("column_name").agg(
         F.sum("cnt").cast("bigint").alias("n"), F.count(F.lit(1)).alias("n_distinct"),
         best.alias("_top"))
-    return agg.select("column_name", "n", "n_distinct", F.col("_top.value").alias("top"),
+    return every_column(df, cols, agg, ["n", "n_distinct"]).select("column_name", "n", "n_distinct", F.col("_top.value").alias("top"),
                       (-F.col("_top.neg")).alias("freq"))

@@ -7,6 +7,7 @@ schemas and enriching them must give exactly the enriched rows of the stored tab
 
 from __future__ import annotations
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -34,18 +35,33 @@ def read_rating_files(spark, paths: dict[str, str]):
             read_csv_inferred(spark, paths["location.csv"]))
 
 
-def load_catalogue_text(spark, paths: list[str]):
-    """Catalogue rows from files of JSON lines whose values are all text, in the declared types.
+def typed_rows(rows: DataFrame, typed: dict[str, Column], broken: str) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) rows of text columns, given each column's typed form, NULL where it fails.
+
+    ``broken`` names the column that holds a line which could not be read at all.  Rejected rows
+    keep their text as JSON, with a reason for the line or for every value that doesn't fit.
+    """
+    misfit = [F.when(F.col(name).isNotNull() & value.isNull(), F.concat(F.lit(f"{name}: "), F.col(name))) for name, value in typed.items()]
+    reasons = F.array_compact(F.array(F.when(F.col(broken).isNotNull(), F.lit("unreadable line")), *misfit))
+    text = F.coalesce(F.col(broken), F.to_json(F.struct(*typed)))
+    judged = rows.select(*[value.alias(name) for name, value in typed.items()], text.alias("_text"), reasons.alias("_reasons"))
+    return (judged.filter(F.size("_reasons") == 0).select(*typed),
+            judged.filter(F.size("_reasons") > 0).select(F.col("_text").alias("text"), F.col("_reasons").alias("reasons")))
+
+
+def load_catalogue_text(spark, paths: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(catalogue, rejects) from files of JSON lines whose values are all text.
 
     Columns are matched by name, and those that a file leaves out are NULL.  A publication
-    year such as '2006' becomes 1 January of that year.  Malformed lines, numbers and dates
-    stop the load.
+    year such as '2006' becomes 1 January of that year.  A row with a malformed line, number or
+    date is rejected, as (text, reasons), and doesn't stop the others.
     """
-    as_text = StructType([StructField(f.name, StringType()) for f in CATALOGUE])
-    rows = spark.read.schema(as_text).option("mode", "FAILFAST").json(paths)
-    typed = {f.name: F.col(f.name).cast(f.dataType) for f in CATALOGUE}
-    typed["year_of_publication"] = F.make_date(F.col("year_of_publication").cast("int"), F.lit(1), F.lit(1))
-    return rows.select(*[column.alias(name) for name, column in typed.items()])
+    as_text = StructType([*[StructField(f.name, StringType()) for f in CATALOGUE], StructField("_line", StringType())])
+    rows = spark.read.schema(as_text).option("columnNameOfCorruptRecord", "_line").json(paths)
+    typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in CATALOGUE}
+    year = F.col("year_of_publication")
+    typed["year_of_publication"] = F.when(year.rlike("^[0-9]{4}$"), F.make_date(year.try_cast("int"), F.lit(1), F.lit(1)))
+    return typed_rows(rows, typed, "_line")
 
 
 def run_ingest_rating_files(spark, root):

@@ -233,8 +233,8 @@ def apply_status_updates(catalogue: DataFrame, updates: DataFrame, as_of=AS_OF)
     """Set the status of catalogue items from (item_id, new_status) and log the lost ones.
 
     The log starts with the items already lost.  Every item that the batch sets to
-    Lost/Removed gets a new entry after them.  Returns the next 'catalogue', the new
-    'log' entries, and 'result' with the new entry beside each catalogue row.  Ids that the
+    Lost/Removed gets a new entry after them.  Returns the next 'catalogue', the whole
+    'log', and 'result' with the new entry beside each catalogue row.  Ids that the
     catalogue does not hold change nothing; one update per item is expected.
     """
     known = updates.join(catalogue.select("item_id"), "item_id", "left_semi")
@@ -242,7 +242,7 @@ def apply_status_updates(catalogue: DataFrame, updates: DataFrame, as_of=AS_OF)
              .withColumn("current_status", F.coalesce("new_status", "current_status")).select(*catalogue.columns))
     already = log_lost_items(catalogue, as_of)
     log = log_lost_items(known.withColumnRenamed("new_status", "current_status"), as_of, _max_id(already, "lost_removed_id"))
-    return {"catalogue": after, "log": log,
+    return {"catalogue": after, "log": already.unionByName(log),
             "result": after.select("item_id", "current_status").join(log, "item_id", "left")
             .select("item_id", "current_status", "lost_removed_id", "date_lost_removed")}
 

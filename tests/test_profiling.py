@@ -2,6 +2,7 @@ import math
 
 import pytest
 
+from tabulon.operators import profile
 from tabulon.operators.profile import approx_describe_numeric, table_profile
 from tabulon.plans import profiling, ratings
 
@@ -40,3 +41,10 @@ def test_profile_counts_repeats_with_null_equal(spark):
     assert rows["b"] == ("t", "b", "string", 2, 5, 2, 3)
     empty = approx_describe_numeric(df.filter("a > 5"), ["a"]).collect()
     assert empty == [] or empty[0]["n"] == 0
+
+
+def test_an_empty_table_has_a_row_per_column(spark):
+    empty = spark.createDataFrame([], "a int, b string")
+    assert [tuple(r)[:2] for r in profile.describe_numeric(empty, ["a"]).collect()] == [("a", 0)]
+    assert [tuple(r) for r in profile.describe_categorical(empty, ["b"]).collect()] == [("b", 0, 0, None, None)]
+    assert [tuple(r)[:2] for r in profile.approx_describe_numeric(empty, ["a"]).collect()] == [("a", 0)]
