@@ -24,14 +24,19 @@ def update_where(df: DataFrame, predicate: Column, assignments: Mapping[str, Col
     return df.withColumns({c: F.when(predicate, v).otherwise(F.col(c)) for c, v in assignments.items()})
 
 
+def hidden(df: DataFrame, secret: str) -> Column:
+    """The text as a column whose value isn't written in query plans or event logs, unlike a literal's."""
+    return df.sparkSession.createDataFrame([(secret,)], "secret string").scalar()
+
+
 def encrypt_column(df: DataFrame, col: str, key: str) -> DataFrame:
     """Replace a sensitive text column by base64 AES-GCM ciphertext under ``key``
     (16, 24 or 32 bytes).  Reversible with ``decrypt_column`` and the same key."""
-    return df.withColumn(col, F.base64(F.aes_encrypt(F.col(col), F.lit(key), F.lit("GCM"))))
+    return df.withColumn(col, F.base64(F.aes_encrypt(F.col(col), hidden(df, key), F.lit("GCM"))))
 
 
 def decrypt_column(df: DataFrame, col: str, key: str) -> DataFrame:
-    return df.withColumn(col, F.aes_decrypt(F.unbase64(F.col(col)), F.lit(key), F.lit("GCM"))
+    return df.withColumn(col, F.aes_decrypt(F.unbase64(F.col(col)), hidden(df, key), F.lit("GCM"))
                          .cast("string"))
 
 

@@ -9,13 +9,18 @@ missing one (both read back as NULL).  NULL is written as the marker ``\\N``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 NULL_MARK = "\\N"
 LATIN_1 = "ISO-8859-1"  # Spark rejects the alias 'latin1'
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "::", encoding: str = "UTF-8") -> None:
+    """Write rows as separated text.  A character that ``encoding`` lacks is an error."""
+    if encoding != "UTF-8":
+        texts = [f.name for f in df.schema if isinstance(f.dataType, StringType)]
+        df = df.withColumns({c: F.decode(F.encode(c, encoding), encoding) for c in texts})
     (df.write.mode("errorifexists").option("sep", sep).option("quote", "").option("escape", "")
      .option("nullValue", NULL_MARK).option("emptyValue", "").option("encoding", encoding)
      .option("header", False).csv(path))

@@ -35,3 +35,8 @@ def test_rows_that_do_not_fit_are_rejected_with_reasons(spark, tmp_path):
         (1, " A ", "2006-01-01", "2020-02-29"), (5, "", "None", "None")]
     assert sorted(r.reasons for r in bad.collect()) == [["item_id: x2"], ["unreadable line"], ["year_of_publication: 06", "date_added: 2020-02-30"]]
     assert lines[3] in {r.text for r in bad.collect()}
+
+
+def test_characters_that_an_encoding_lacks_are_an_error(spark, tmp_path):
+    with pytest.raises(Exception, match="(?i)character"):
+        write_delimited(spark.createDataFrame([(1, "漢字", None)], MOVIES), str(tmp_path / "x"), encoding="ISO-8859-1")

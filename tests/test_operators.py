@@ -71,3 +71,12 @@ def test_append_rows_and_wide_rating_matrix(spark):
                                  "user_id long, title string, rating int")
     wide = {r.user_id: (r.A, r.B, r.C) for r in rating_matrix(rows, ["A", "B", "C"]).collect()}
     assert wide == {1: (3.0, 5.0, 0.0), 2: (0.0, 1.0, 0.0)}
+
+
+def test_the_key_of_protected_columns_is_not_in_the_plan(spark):
+    key = "made-up-key-0001"  # made up for the test
+    df = encrypt_column(spark.createDataFrame([("a",), (None,)], "pwd string"), "pwd", key)
+    plans = df._jdf.queryExecution().toString()
+    assert "aes_encrypt" in plans.lower() or "AesEncrypt" in plans
+    assert key not in plans and key.encode().hex().upper() not in plans.upper()
+    assert [r.pwd for r in decrypt_column(df, "pwd", key).collect()] == ["a", None]
