@@ -10,7 +10,10 @@ from ...sources.tables import scan_table
 from ..ratings import DECODE_USER_CODES_SQL, ENRICHED_SQL, decode_user_codes, enriched
 from .evaluate import best_configuration, holdout_evaluation
 from .features import RecommenderModel, rating_lists, user_demographics
+from .hits import recommendation_hits
+from .neighbours import similar_titles
 from .newcomers import new_user_recommendations
+from .offsets import fit_offsets
 from .predict import (content_demographic_prediction, content_item_prediction, content_prediction,
                       demographic_prediction, item_demographic_prediction, item_prediction,
                       NEEDS, predictions, three_way_prediction)
@@ -79,6 +82,23 @@ def run_top_n_recommendations(spark, root):
     return spark.read.parquet(path)
 
 
+def run_similar_titles(spark, root): return similar_titles(fit(spark, root))
+
+
+def run_evaluate_recommendations(spark, root):
+    """Rank the titles for every user, then compare the stored lists with the holdout."""
+    m = fit(spark, root)
+    lists = create_table_as(top_n_recommendations(m, 10), new_run_dir(spark, "evaluated_recommendations"))
+    return recommendation_hits(m, lists, [name for name, *_ in METHODS])
+
+
+def run_train_rating_model(spark, root):
+    """Fit and store the offsets model, then predict every holdout pair with the stored model."""
+    m = fit(spark, root, training=False)
+    model = fit_offsets(m.split.filter(F.col("side") == "train"), new_run_dir(spark, "rating_model"))
+    return model.predict(m.test_pairs())
+
+
 def run_new_user_recommendations(spark, root):
     """Write the top-10 table of the registered users whom no rating describes, return it."""
     recs = new_user_recommendations(fit(spark, root), decode_user_codes(scan_table(spark, root, "users")))
@@ -219,3 +239,10 @@ GROUP BY ALL"""
 RATING_MATRIX_SQL = f"""
 WITH {_BASE.strip().rstrip(',')}
 SELECT user_id, list(title ORDER BY title) AS titles, list(r ORDER BY title) AS ratings FROM tr GROUP BY user_id"""
+
+SIMILAR_TITLES_SQL = _sql("""
+SELECT measure, title, CAST(row_number() OVER (PARTITION BY measure, title ORDER BY similarity DESC, similar_title) AS INT) AS rank,
+       similar_title, similarity
+FROM (SELECT 'genre' AS measure, ta AS title, tb AS similar_title, round(sim, 9) AS similarity FROM gsim
+      UNION ALL SELECT 'item', ta, tb, round(sim, 9) FROM isim)
+WHERE title <> similar_title AND similarity > 0 QUALIFY rank <= 10""")
