@@ -6,9 +6,8 @@ counts of all chunks and later answer each chunk with the values of its n-grams,
 frequent word costs one entry per chunk, not one per occurrence.
 
 The probability of a token is looked up recursively: the discounted share of a stored
-bigram, or else the backoff weight of the context times the discounted unigram share.  In
-logarithms, that is the unigram value and the context's weight for every token, plus a
-correction for tokens whose bigram is stored.
+bigram, or else the backoff weight of the context times the discounted unigram share.  A
+stored bigram needs no value but its count: the context's own count comes with the context.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read_documents, stored, words_of
+from .common import discard, read_documents, stored, words_of
 
 CHUNK_BYTES = 16_000_000
 LARGEST_DISCOUNTED = 5
@@ -80,34 +79,30 @@ def list_grams(docs: DataFrame, n_ranges: int) -> DataFrame:
     return docs.groupBy("chunk").applyInArrow(chunk_grams, "range int, kind int, chunk bigint, keys binary, counts binary")
 
 
-def add_counts(grams: DataFrame, least_pair: int) -> DataFrame:
-    """(kind, range, key, n): training counts of all n-grams.
-
-    Pairs below ``least_pair`` are only counted per n, as rows of kind -1 with key = n.
-    """
+def add_counts(grams: DataFrame) -> DataFrame:
+    """(kind, range, key, n): training counts of all n-grams that occur in training texts."""
 
     def total(table: pa.Table) -> pa.Table:
-        kind = table.column("kind")[0].as_py()
         keys = np.concatenate([unpack_keys(k) for k in table.column("keys").to_pylist()])
         counts = np.concatenate([np.frombuffer(c, np.uint32) for c in table.column("counts").to_pylist()])
+        trained = counts > 0
+        keys, counts = keys[trained], counts[trained]
         order = np.argsort(keys, kind="stable")
         keys, counts = keys[order], counts[order].astype(np.int64)
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        keys, counts = keys[first], np.add.reduceat(counts, first)
-        kept = counts >= (least_pair if kind == BI else 1)
-        rare, times = np.unique(counts[~kept & (counts > 0)], return_counts=True)
-        return pa.table({"kind": np.concatenate([np.full(kept.sum(), kind, np.int32), np.full(len(rare), -1, np.int32)]),
-                         "range": np.full(kept.sum() + len(rare), table.column("range")[0].as_py(), np.int32),
-                         "key": np.concatenate([keys[kept].view(np.int64), rare]), "n": np.concatenate([counts[kept], times])})
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.array([], np.int64)
+        sums = np.add.reduceat(counts, first) if len(keys) else counts
+        return pa.table({"kind": np.full(len(first), table.column("kind")[0].as_py(), np.int32),
+                         "range": np.full(len(first), table.column("range")[0].as_py(), np.int32),
+                         "key": keys[first].view(np.int64), "n": sums})
 
     return grams.groupBy("kind", "range").applyInArrow(total, "kind int, range int, key bigint, n bigint")
 
 
-def discounts(times: dict[int, int], least: int = 1) -> list[float]:
+def discounts(times: dict[int, int]) -> list[float]:
     """Good-Turing factors for counts 0 to LARGEST_DISCOUNTED; larger counts keep factor 1.
 
     ``times`` maps a count to the number of n-grams with it.  Factors outside (0, 1), which
-    small corpora give, are replaced by (count - 1/2) / count; counts below ``least`` get 0.
+    small corpora give, are replaced by (count - 1/2) / count.
     """
     k, one = LARGEST_DISCOUNTED, max(times.get(1, 0), 1)
     beyond = (k + 1) * times.get(k + 1, 0) / one
@@ -115,7 +110,7 @@ def discounts(times: dict[int, int], least: int = 1) -> list[float]:
     for r in range(1, k + 1):
         share = (r + 1) * times.get(r + 1, 0) / (r * max(times.get(r, 0), 1))
         factor = (share - beyond) / (1 - beyond) if beyond < 1 else 0.0
-        out.append(0.0 if r < least else factor if 0 < factor < 1 else (r - 0.5) / r)
+        out.append(factor if 0 < factor < 1 else (r - 0.5) / r)
     return out
 
 
@@ -123,63 +118,68 @@ def factor(n: Column, d: list[float]) -> Column:
     return F.coalesce(F.get(F.array(*[F.lit(x) for x in d]), n.cast("int")), F.lit(1.0))
 
 
-def share_of(counts: np.ndarray, d: list[float], total: int, unknown: float) -> np.ndarray:
-    """Unigram probability from training counts; ``unknown`` is that of an unseen word."""
-    scale = np.where(counts < len(d), np.array(d)[np.minimum(counts, len(d) - 1)], 1.0)
-    return np.where(counts > 0, scale * counts / (total + 1), unknown)
+def discounted(counts: np.ndarray, d: list[float]) -> np.ndarray:
+    return np.where(counts < len(d), np.array(d)[np.minimum(counts, len(d) - 1)], 1.0) * counts
 
 
-def pair_values(pairs: DataFrame, words: DataFrame, contexts: int, total: int, d1: list[float], d2: list[float]) -> tuple[DataFrame, DataFrame]:
-    """((range, key, value) of stored pairs, (code, weight) of contexts), as base-10 logarithms.
+def context_values(pairs: DataFrame, words: DataFrame, total: int, d1: list[float], d2: list[float]) -> DataFrame:
+    """(code, weight, size) of every context, as base-10 logarithms.
 
-    A pair's value is its probability over what backing off would give.  A context's
-    backoff weight is the mass its stored pairs leave, over the unigram mass of all other
-    words, so the probabilities of each context sum to 1.  One is added to each context's
-    count and to the corpus size, which keeps some mass for unseen pairs and words even
-    where all counts are large.
+    The backoff weight is the mass that a context's stored pairs leave, over the unigram mass of
+    all other words, so the probabilities of each context sum to 1.  One is added to each
+    context's count and to the corpus size, which keeps some mass for unseen pairs and words
+    even where all counts are large.  Each pair only fetches its word's share and is summed
+    up at once.
+    """
+    shares = words.groupBy(F.shiftrightunsigned("key", 32).alias("word")).agg(
+        F.sum(factor(F.col("n"), d1) * F.col("n") / (total + 1)).alias("share"))
+    followed = pairs.select("key", "n").join(shares, F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)) == F.col("word"))
+    size = F.sum("n") + 1
+    left = 1 - F.sum(factor(F.col("n"), d2) * F.col("n")) / size
+    return followed.groupBy(F.shiftrightunsigned("key", 32).alias("code")).agg(
+        F.log10(F.greatest(left, F.lit(1e-12)) / F.greatest(1 - F.sum("share"), F.lit(1e-12))).alias("weight"), F.log10(size).alias("size"))
+
+
+ANSWER = {"chunk": pa.int64(), "range": pa.int32(), "kind": pa.int32(), "counts": pa.binary(), "weights": pa.binary(), "sizes": pa.binary()}
+
+
+def answer(grams: DataFrame, model: DataFrame, d2: list[float]) -> DataFrame:
+    """(chunk, range, kind, counts, weights, sizes): model values in the order of each chunk's n-grams.
+
+    Words get their count and their values as a context.  Pairs get the logarithm of their
+    discounted count in ``weights``, minus infinity where the pair is not stored.
     """
-    code = F.shiftrightunsigned("key", 32)
-    codes = words.groupBy(code.alias("code")).agg(
-        F.sum("n").alias("total"), F.sum(factor(F.col("n"), d1) * F.col("n") / (total + 1)).alias("p1"))
-    start = pairs.sparkSession.createDataFrame([(START >> 32, contexts)], "code bigint, total bigint")
-    seen = (pairs.select("range", "key", "n", code.alias("code"), F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)).alias("word"))
-            .join(codes.select(F.col("code").alias("word"), "p1"), "word")
-            .join(codes.select("code", "total").union(start), "code")
-            .select("range", "key", "code", "p1", (factor(F.col("n"), d2) * F.col("n") / (F.col("total") + 1)).alias("p2")))
-    seen = stored(seen, "pair-probabilities")
-    weights = seen.groupBy("code").agg(
-        F.log10(F.greatest(1 - F.sum("p2"), F.lit(1e-12)) / F.greatest(1 - F.sum("p1"), F.lit(1e-12))).alias("weight"))
-    weights = stored(weights, "backoff-weights")
-    values = seen.join(weights, "code").select("range", "key", (F.log10("p2") - F.col("weight") - F.log10("p1")).cast("float").alias("value"))
-    return values, weights
-
-
-def answer(grams: DataFrame, model: DataFrame) -> DataFrame:
-    """(chunk, range, kind, counts, values): model values in the order of each chunk's n-grams."""
 
     def look_up(asked: pa.Table, model: pa.Table) -> pa.Table:
         keys = model.column("key").to_numpy().view(np.uint64)
         order = np.argsort(keys)
         keys = np.append(keys[order], np.uint64(0xFFFFFFFFFFFFFFFF))
-        n, value = (np.append(model.column(c).to_numpy()[order], 0) for c in ("n", "value"))
+        n, weight, size = (np.append(model.column(c).to_numpy()[order], 0) for c in ("n", "weight", "size"))
         rows = []
         for row in asked.to_pylist():
             want = unpack_keys(row["keys"])
             at = np.minimum(np.searchsorted(keys, want), len(keys) - 1)
-            hit = keys[at] == want
-            counts = np.where(hit, n[at], 0).astype(np.int64).tobytes() if row["kind"] == UNI else b""
-            rows.append((row["chunk"], row["range"], row["kind"], counts, np.where(hit, value[at], 0).astype(np.float32).tobytes()))
-        return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
-                        ["chunk", "range", "kind", "counts", "values"])
+            at[keys[at] != want] = len(keys) - 1  # the last entry holds zeros
+            if row["kind"] == UNI:
+                found = [n[at].astype(np.int64).tobytes(), weight[at].astype(np.float32).tobytes(), size[at].astype(np.float32).tobytes()]
+            else:
+                with np.errstate(divide="ignore"):
+                    found = [b"", np.log10(discounted(n[at].astype(np.int64), d2)).astype(np.float32).tobytes(), b""]
+            rows.append((row["chunk"], row["range"], row["kind"], *found))
+        return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate(ANSWER.values())], list(ANSWER))
 
     keys = ["kind", "range"]
     return grams.groupBy(*keys).cogroup(model.groupBy(*keys)).applyInArrow(
-        look_up, "chunk bigint, range int, kind int, counts binary, values binary")
+        look_up, "chunk bigint, range int, kind int, counts binary, weights binary, sizes binary")
 
 
 def score_chunks(docs: DataFrame, answers: DataFrame, n_ranges: int, total: int, vocabulary: int, d1: list[float], unknown: float,
-                 start_weight: float) -> DataFrame:
-    """Scores of every document from the answers to its chunk."""
+                 start: tuple[float, float]) -> DataFrame:
+    """Scores of every document from the answers to its chunk.
+
+    ``unknown`` is the probability of an unseen word, ``start`` holds the values of the start of a
+    text as a context.
+    """
 
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, sizes = token_hashes(docs.column("text").to_pylist())
@@ -193,11 +193,16 @@ def score_chunks(docs: DataFrame, answers: DataFrame, n_ranges: int, total: int,
                 out[owner == r] = np.frombuffer(found[kind, int(r)][field], dtype)
             return out[place]
 
+        def of_context(values: np.ndarray, at_start: float) -> np.ndarray:
+            before = np.roll(values, 1).astype(float)
+            before[first] = at_start
+            return before
+
         counts = per_token(UNI, tokens, "counts", np.int64)
-        weights = per_token(UNI, tokens, "values", np.float32).astype(float)
-        pairs = per_token(BI, pair_keys(tokens, sizes), "values", np.float32).astype(float)
-        weights[first + sizes - 1] = start_weight  # the end is no context, the start of a text is one
-        model = np.log10(share_of(counts, d1, total, unknown)) + weights + pairs
+        weights, sizes_before = (of_context(per_token(UNI, tokens, c, np.float32), v) for c, v in zip(("weights", "sizes"), start))
+        pairs = per_token(BI, pair_keys(tokens, sizes), "weights", np.float32).astype(float)
+        alone = np.log10(np.where(counts > 0, discounted(counts, d1) / (total + 1), unknown))
+        model = np.where(np.isfinite(pairs), pairs - sizes_before, alone + weights)
         base = np.log10((counts + 1) / (total + vocabulary + 1))
         return pa.table({"doc_id": docs.column("doc_id"), "held_out": pa.array(~docs.column("train").to_numpy()),
                          "n_tokens": sizes, "n_known": np.add.reduceat((counts > 0).astype(np.int64), first),
@@ -207,14 +212,13 @@ def score_chunks(docs: DataFrame, answers: DataFrame, n_ranges: int, total: int,
         score, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double")
 
 
-def score_texts(docs: DataFrame, train: Column, least_pair: int = 1) -> DataFrame:
+def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) of every row.
 
     The model learns from the rows where ``train`` holds and scores all of them, in base-10
     logarithms.  NULL texts are empty and consist of the end token; a NULL condition counts
     as held out; repeated rows count as often as they occur.  base_score is the score of
-    unigrams with one added to every count.  Pairs seen less than ``least_pair`` times are
-    not stored and back off.
+    unigrams with one added to every count.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = size // CHUNK_BYTES + 1
@@ -222,25 +226,24 @@ def score_texts(docs: DataFrame, train: Column, least_pair: int = 1) -> DataFram
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(train, F.lit(False)).alias("train"))
     rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(chunks)))
     grams = stored(list_grams(rows, n_ranges), "chunk-ngrams")
-    counts = stored(add_counts(grams, least_pair), "ngram-counts")
+    counts = stored(add_counts(grams), "ngram-counts")
     words, pairs = counts.filter(F.col("kind") == UNI), counts.filter(F.col("kind") == BI)
 
-    small = counts.filter(f"kind < 0 OR n <= {LARGEST_DISCOUNTED + 1}")
     times = {UNI: {}, BI: {}}
-    for r in small.groupBy("kind", F.when(F.col("kind") < 0, F.col("key")).otherwise(F.col("n")).alias("r")).agg(
-            F.sum(F.when(F.col("kind") < 0, F.col("n")).otherwise(1)).alias("times")).collect():
-        times[UNI if r.kind == UNI else BI][r.r] = r.times
-    d1, d2 = discounts(times[UNI]), discounts(times[BI], least_pair)
+    for r in counts.filter(F.col("n") <= LARGEST_DISCOUNTED + 1).groupBy("kind", "n").agg(F.count(F.lit(1)).alias("times")).collect():
+        times[r.kind][r.n] = r.times
+    d1, d2 = discounts(times[UNI]), discounts(times[BI])
     total, vocabulary, known = words.agg(F.sum("n"), F.count(F.lit(1)), F.sum(factor(F.col("n"), d1) * F.col("n"))).first()
     total, unknown = total or 0, 1.0 - (known or 0.0) / ((total or 0) + 1)
-    contexts = rows.filter("train").count()
-    values, weights = pair_values(pairs, words, contexts, total, d1, d2)
-    start = weights.filter(F.col("code") == START >> 32).first()
-    context = words.withColumn("code", F.shiftrightunsigned("key", 32)).join(weights, "code", "left")
-    model = context.select("kind", "range", "key", "n", F.coalesce("weight", F.lit(0.0)).alias("value")).union(
-        values.select(F.lit(BI), "range", "key", F.lit(0).cast("bigint"), F.col("value").cast("double")))
-    answers = stored(answer(grams, model), "chunk-answers")
-    scored = score_chunks(rows, answers, n_ranges, total, vocabulary, d1, unknown, start.weight if start else 0.0)
+    contexts = stored(context_values(pairs, words, total, d1, d2), "context-values")
+    start = contexts.filter(F.col("code") == START >> 32).first()
+    values = [F.coalesce(c, F.lit(0.0)).alias(c) for c in ("weight", "size")]
+    model = (words.join(contexts, F.shiftrightunsigned("key", 32) == F.col("code"), "left").select("kind", "range", "key", "n", *values)
+             .union(pairs.select("kind", "range", "key", "n", F.lit(0.0), F.lit(0.0))))
+    answers = stored(answer(grams, model, d2), "chunk-answers")
+    for table in (grams, counts, contexts):
+        discard(table)
+    scored = score_chunks(rows, answers, n_ranges, total, vocabulary, d1, unknown, (start.weight, start.size) if start else (0.0, 0.0))
     return scored.withColumn("train_tokens", F.lit(total).cast("bigint"))
 
 

@@ -50,6 +50,13 @@ def test_a_model_without_training_texts_still_scores(spark):
     assert row.n_known == row.train_tokens == row.score == 0 and row.held_out
 
 
+def test_language_model_of_an_empty_table_and_with_columns_of_its_own_names(spark):
+    docs = spark.createDataFrame([(1, "a b a b", 5, "x"), (1, "a b a b", 5, "x")], "doc_id bigint, text string, chunk int, kind string")
+    first, second = language_model.score_texts(docs, F.lit(True)).collect()
+    assert first == second and first.n_known == 5 and first.train_tokens == 10
+    assert language_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
 def test_token_pieces_equal_the_tokenizer_and_fill_sequences(spark):
     texts = ODD_TEXTS + ["a b"] * 30
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
