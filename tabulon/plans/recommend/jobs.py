@@ -246,3 +246,12 @@ SELECT measure, title, CAST(row_number() OVER (PARTITION BY measure, title ORDER
 FROM (SELECT 'genre' AS measure, ta AS title, tb AS similar_title, round(sim, 9) AS similarity FROM gsim
       UNION ALL SELECT 'item', ta, tb, round(sim, 9) FROM isim)
 WHERE title <> similar_title AND similarity > 0 QUALIFY rank <= 10""")
+
+LIVE_RECOMMENDATIONS_SQL = _sql("""
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, title) AS INT) AS rank, title, score
+FROM (SELECT h.user_id, tt.title, round(CASE WHEN sum(b) > 0 THEN sum(b * h.r) / sum(b) ELSE 0 END, 9) AS score
+      FROM (SELECT h.*, tt.title AS ti, 0.4 * coalesce(g.sim, 0) + 0.6 * coalesce(i.sim, 0) AS b
+            FROM (SELECT user_id, title AS tj, avg(rating) AS r FROM e WHERE title IN (SELECT title FROM tt) GROUP BY user_id, title) h
+            CROSS JOIN tt LEFT JOIN gsim g ON g.ta = tt.title AND g.tb = h.tj LEFT JOIN isim i ON i.ta = tt.title AND i.tb = h.tj) h
+      JOIN tt ON tt.title = h.ti GROUP BY h.user_id, tt.title)
+QUALIFY rank <= 10""")
