@@ -12,6 +12,8 @@ stored bigram needs no value but its count: the context's own count comes with t
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from .common import discard, read_documents, stored, words_of
 
-CHUNK_BYTES = 16_000_000
+CHUNK_BYTES = 8_000_000
 LARGEST_DISCOUNTED = 5
 UNI, BI = 0, 1
 END, START = xxhash.xxh64_intdigest(b" "), xxhash.xxh64_intdigest(b"  ")  # no word holds a space
@@ -54,9 +56,16 @@ def pair_keys(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return (before >> HALF << HALF) | (tokens >> HALF)
 
 
-def ranges(keys: np.ndarray, n: int) -> np.ndarray:
-    """Hash range of each key."""
-    return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)) % np.uint64(n)
+def by_range(keys: np.ndarray, n: int) -> list[tuple[int, np.ndarray]]:
+    """(hash range, places of its keys in order) for every range that occurs.
+
+    The range follows from the upper half, so all pairs of a context lie side by side and
+    pack well.  One sort deals the keys, however many ranges there are.
+    """
+    owner = (((keys >> HALF) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)) % np.uint64(n)
+    order = np.argsort(owner, kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(owner[order])) + 1)
+    return [(int(owner[part[0]]), part) for part in parts if len(part)]
 
 
 def list_grams(docs: DataFrame, n_ranges: int) -> DataFrame:
@@ -69,10 +78,8 @@ def list_grams(docs: DataFrame, n_ranges: int) -> DataFrame:
         for kind, keys in ((UNI, tokens), (BI, pair_keys(tokens, sizes))):
             names, place = np.unique(keys, return_inverse=True)
             counts = np.bincount(place, weights=train, minlength=len(names)).astype(np.uint32)
-            owner = ranges(names, n_ranges)
-            for r in np.unique(owner):
-                mine = owner == r
-                rows.append((int(r), kind, table.column("chunk")[0].as_py(), pack_keys(names[mine]), counts[mine].tobytes()))
+            for r, mine in by_range(names, n_ranges):
+                rows.append((r, kind, table.column("chunk")[0].as_py(), pack_keys(names[mine]), counts[mine].tobytes()))
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
                         ["range", "kind", "chunk", "keys", "counts"])
 
@@ -186,21 +193,23 @@ def score_chunks(docs: DataFrame, answers: DataFrame, n_ranges: int, total: int,
         first = np.cumsum(sizes) - sizes
         found = {(r["kind"], r["range"]): r for r in answers.to_pylist()}
 
-        def per_token(kind: int, keys: np.ndarray, field: str, dtype: type) -> np.ndarray:
+        def per_token(kind: int, keys: np.ndarray, **fields: type) -> Iterator[np.ndarray]:
             names, place = np.unique(keys, return_inverse=True)
-            owner, out = ranges(names, n_ranges), np.zeros(len(names), dtype)
-            for r in np.unique(owner):
-                out[owner == r] = np.frombuffer(found[kind, int(r)][field], dtype)
-            return out[place]
+            owned = by_range(names, n_ranges)
+            for field, dtype in fields.items():
+                out = np.zeros(len(names), dtype)
+                for r, mine in owned:
+                    out[mine] = np.frombuffer(found[kind, r][field], dtype)
+                yield out[place]
 
         def of_context(values: np.ndarray, at_start: float) -> np.ndarray:
             before = np.roll(values, 1).astype(float)
             before[first] = at_start
             return before
 
-        counts = per_token(UNI, tokens, "counts", np.int64)
-        weights, sizes_before = (of_context(per_token(UNI, tokens, c, np.float32), v) for c, v in zip(("weights", "sizes"), start))
-        pairs = per_token(BI, pair_keys(tokens, sizes), "weights", np.float32).astype(float)
+        counts, *contexts = per_token(UNI, tokens, counts=np.int64, weights=np.float32, sizes=np.float32)
+        weights, sizes_before = map(of_context, contexts, start)
+        pairs = next(per_token(BI, pair_keys(tokens, sizes), weights=np.float32)).astype(float)
         alone = np.log10(np.where(counts > 0, discounted(counts, d1) / (total + 1), unknown))
         model = np.where(np.isfinite(pairs), pairs - sizes_before, alone + weights)
         base = np.log10((counts + 1) / (total + vocabulary + 1))
@@ -222,7 +231,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = size // CHUNK_BYTES + 1
-    n_ranges = 4 * chunks + 12
+    n_ranges = 2 * chunks + 12
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(train, F.lit(False)).alias("train"))
     rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(chunks)))
     grams = stored(list_grams(rows, n_ranges), "chunk-ngrams")

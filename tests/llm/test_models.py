@@ -45,6 +45,16 @@ def test_katz_scores_equal_the_recursion_and_sum_to_one(spark):
         assert (got[doc].n_tokens, got[doc].n_known, got[doc].train_tokens) == (len(tokens), sum(w in words for w in tokens), total)
 
 
+def test_ranges_hold_every_key_once_and_whole_contexts():
+    keys = np.unique(np.random.default_rng(5).integers(0, 2**63, 500).astype(np.uint64) >> np.uint64(32) << np.uint64(32))
+    keys = np.sort(np.concatenate([keys + np.uint64(i) for i in range(4)]))
+    dealt = language_model.by_range(keys, 7)
+    assert sorted(np.concatenate([part for _, part in dealt])) == list(range(len(keys))) and len(dealt) == 7
+    contexts = [set((keys[part] >> np.uint64(32)).tolist()) for _, part in dealt]
+    assert sum(map(len, contexts)) == len(set.union(*contexts)) and all((np.diff(part) > 0).all() for _, part in dealt)
+    assert language_model.by_range(keys[:0], 7) == []
+
+
 def test_a_model_without_training_texts_still_scores(spark):
     row = language_model.score_texts(spark.createDataFrame([(1, "a b")], "doc_id bigint, text string"), F.lit(False)).first()
     assert row.n_known == row.train_tokens == row.score == 0 and row.held_out
