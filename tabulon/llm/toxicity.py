@@ -12,6 +12,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read_documents, stored, text_or_empty
+from .common import discard, read_documents, stored, text_or_empty
 
 #: Signs and digits used for letters, with the letters they can stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -37,6 +38,7 @@ TRIPLE = re.compile(r"(.)\1\1")
 EDGE = "^"
 PREFIX = 4
 CACHED_WORDS = 1_000_000
+CACHED_FEATURES = 100_000
 
 
 class CharacterModel:
@@ -107,46 +109,56 @@ def learn_characters(docs: DataFrame) -> CharacterModel:
     return CharacterModel({r.pair: r.n for r in pairs.collect()})
 
 
-def learn(labelled: DataFrame, max_documents: int = 20_000,
-          max_features: int = 20_000) -> tuple[CharacterModel, dict[str, float], tuple[float, float]]:
+def learn(labelled: DataFrame, max_features: int = 20_000) -> tuple[CharacterModel, dict[str, float], tuple[float, float]]:
     """(character model, feature weights, (slope, offset)) from rows with doc_id, text and label 0 or 1.
 
-    The linear model is fitted on about ``max_documents`` rows picked by a hash of their
-    id, and keeps the ``max_features`` features that tell the labels apart best.  Rows with
-    a NULL label are left out; without labelled rows every text scores one half.
+    Every labelled row counts.  The linear model keeps the ``max_features`` features that tell
+    the labels apart best.  Rows with a NULL label are left out; without labelled rows every text
+    scores one half.
     """
-    rows = labelled.filter("label IS NOT NULL").select("doc_id", "text", F.col("label").cast("int").alias("label"))
-    share = int(1_000_000 * min(1.0, max_documents / max(1, rows.count())))
-    sample = stored(rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share), "toxicity-sample")
-    model = learn_characters(sample)
+    rows = stored(labelled.filter("label IS NOT NULL").select("text", F.col("label").cast("int").alias("label")), "toxicity-labelled")
+    model = learn_characters(rows)
 
     def spread(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = lru_cache(CACHED_FEATURES)(lambda word: features(word, model))
         for part in parts:
             counts = {0: Counter(), 1: Counter()}
             for row in part.to_pylist():
-                counts[row["label"]].update(set().union(*(features(w, model) for w in distinct_words(row["text"]))))
+                counts[row["label"]].update(set().union(*map(known, distinct_words(row["text"]))))
             names = list(counts[0] | counts[1])
             yield pa.record_batch([pa.array(names, pa.string()), pa.array([counts[1][f] for f in names], pa.int64()),
                                    pa.array([counts[0][f] for f in names], pa.int64())], ["feature", "bad", "good"])
 
-    by_label = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
+    by_label = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     bad, good = by_label.get(1, 0), by_label.get(0, 0)
     ratio = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("good") + 0.5) / (good + 1))
-    told = (sample.select("text", "label").mapInArrow(spread, "feature string, bad bigint, good bigint").groupBy("feature")
+    told = (rows.mapInArrow(spread, "feature string, bad bigint, good bigint").groupBy("feature")
             .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
             .filter("bad >= 3").withColumn("w", ratio).filter("w > 2")
             .orderBy(F.desc(F.col("w") * F.sqrt("bad")), "feature").limit(max_features))
     weights = {r.feature: r.w for r in told.collect()}
-    seen = add_evidence(sample, "label", model, weights).select("evidence", "label").toPandas()  # at most the sample
-    return model, weights, calibrate(seen["evidence"].to_numpy(), seen["label"].to_numpy())
+    seen = stored(add_evidence(rows, "label", model, weights), "toxicity-evidence")
+    discard(rows)
+    curve = calibrate(seen)
+    discard(seen)
+    return model, weights, curve
 
 
-def calibrate(evidence: np.ndarray, label: np.ndarray, rounds: int = 50) -> tuple[float, float]:
-    """Slope and offset of a logistic curve from evidence to label, by ridge Newton steps."""
-    x, w = np.stack([evidence, np.ones(len(evidence))], axis=1), np.zeros(2)
+def calibrate(seen: DataFrame, rounds: int = 50) -> tuple[float, float]:
+    """Slope and offset of a logistic curve from evidence to label, by ridge Newton steps.
+
+    Each step sums up all rows, and the steps end when they no longer change the curve.
+    """
+    x, y, w = F.col("evidence"), F.col("label"), np.zeros(2)
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-x @ w))
-        w -= np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + np.eye(2), x.T @ (p - label) + w)
+        p = 1 / (1 + F.exp(-(x * float(w[0]) + float(w[1]))))
+        spread, off = p * (1 - p), p - y
+        sums = seen.agg(*map(F.sum, (spread * x * x, spread * x, spread, off * x, off))).first()
+        xx, x1, one, gx, g1 = (v or 0.0 for v in sums)
+        step = np.linalg.solve(np.array([[xx, x1], [x1, one]]) + np.eye(2), np.array([gx, g1]) + w)
+        w -= step
+        if np.abs(step).max() < 1e-9:
+            break
     return float(w[0]), float(w[1])
 
 
