@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ordering import top_k, two_sided
@@ -38,13 +38,12 @@ ENRICHED_COLUMNS = ["movie_id", "title", "genres", "user_id", "rating", "gender"
 
 def decode_user_codes(users: DataFrame) -> DataFrame:
     """Labels for gender, age and occupation codes; zip codes lose leading zeros."""
-    decoded = users.select(
-        "user_id",
-        decode(F.col("gender"), GENDER_LABELS).alias("gender"),
-        decode(F.col("age"), AGE_LABELS).alias("age"),
-        decode(F.col("occupation"), OCCUPATION_LABELS).alias("occupation"),
-        "zipcode")
-    return normalize_zip(decoded, "zipcode")
+    return normalize_zip(users.select("user_id", *user_labels(), "zipcode"), "zipcode")
+
+
+def user_labels() -> list[Column]:
+    return [decode(F.col(c), labels).alias(c) for c, labels in
+            (("gender", GENDER_LABELS), ("age", AGE_LABELS), ("occupation", OCCUPATION_LABELS))]
 
 
 def location_states(location: DataFrame) -> DataFrame:
@@ -56,14 +55,18 @@ def location_states(location: DataFrame) -> DataFrame:
 
 def join_rating_sources(ratings: DataFrame, movies: DataFrame, users: DataFrame,
                         location: DataFrame) -> DataFrame:
-    """The ten-column table before incomplete rows are dropped."""
-    people = decode_user_codes(users)
+    """The ten-column table before incomplete rows are dropped.
+
+    Users get their state before they meet their ratings, and ratings carry the short user codes,
+    not the labels, to their titles.  So no rating row is moved with long texts.  Hashed joins
+    spare sorting the ratings.
+    """
+    people = normalize_zip(users.select("user_id", "gender", "age", "occupation", "zipcode"), "zipcode")
     states = location_states(location)
-    rated = ratings.select("user_id", "movie_id", "rating").join(
-        movies.select("movie_id", "title", "genres"), "movie_id")
-    with_users = rated.join(people, "user_id", "left")
-    joined = with_users.join(states, with_users["zipcode"] == states["zip_key"], "left")
-    return joined.select(*ENRICHED_COLUMNS)
+    placed = people.join(states, people["zipcode"] == states["zip_key"], "left").drop("zip_key")
+    rated = ratings.select("user_id", "movie_id", "rating").join(placed.hint("shuffle_hash"), "user_id", "left")
+    titled = rated.join(movies.select("movie_id", "title", "genres").hint("shuffle_hash"), "movie_id")
+    return titled.withColumns(dict(zip(("gender", "age", "occupation"), user_labels()))).select(*ENRICHED_COLUMNS)
 
 
 def complete_rows(df: DataFrame) -> DataFrame:

@@ -57,3 +57,14 @@ def test_unknown_codes_pass_through(spark):
     _, _, u, _ = _tiny(spark)
     got = {r["user_id"]: (r["age"], r["zipcode"]) for r in ratings.decode_user_codes(u).collect()}
     assert got[2] == ("99", "12345-6789") and got[3] == ("56+", "")
+
+
+def test_ratings_are_not_sorted_or_moved_with_titles(spark, sf0001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = ratings.enriched(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert "ShuffledHashJoin [movie_id" in joins[0] and "ShuffledHashJoin [user_id" in joins[1]
