@@ -1,10 +1,11 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabulon.operators.changes import (assign_keys, decrypt_column, encrypt_column, latest_per_key,
                                        rank_keys, update_where)
-from tabulon.operators.pairs import co_occurring_pairs, spread_join
+from tabulon.operators.pairs import co_occurring_pairs, spread_join, summed_products
 from tabulon.plans.recommend.features import rating_matrix
 from tabulon.sources.storage import append_rows
 
@@ -80,3 +81,20 @@ def test_the_key_of_protected_columns_is_not_in_the_plan(spark):
     assert "aes_encrypt" in plans.lower() or "AesEncrypt" in plans
     assert key not in plans and key.encode().hex().upper() not in plans.upper()
     assert [r.pwd for r in decrypt_column(df, "pwd", key).collect()] == ["a", None]
+
+
+@pytest.mark.parametrize("hot_rows", [2, 1000])
+def test_products_of_items_under_a_common_key_are_summed_in_place(spark, hot_rows):
+    rng = random.Random(3)
+    held = {(rng.randint(1, 9), rng.choice("abcdefghijkl")): float(rng.randint(0, 5)) for _ in range(60)}
+    df = spark.createDataFrame([(k, i, w) for (k, i), w in held.items()], "key long, item string, w double")
+    got = summed_products(df, "key", "item", "w", df.groupBy("item").count().withColumnRenamed("count", "n"), hot_rows)
+    want = {}
+    for (k, a), w in held.items():
+        for (m, b), v in held.items():
+            if k == m and a < b:
+                want[a, b] = want.get((a, b), 0) + w * v
+    rows = got.collect()
+    assert {tuple(sorted(r[:2])): r.dot for r in rows} == want and len(rows) == len(want)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate inline")]  # single pairs are never sent to another task
