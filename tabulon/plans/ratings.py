@@ -69,6 +69,13 @@ def join_rating_sources(ratings: DataFrame, movies: DataFrame, users: DataFrame,
     return titled.withColumns(dict(zip(("gender", "age", "occupation"), user_labels()))).select(*ENRICHED_COLUMNS)
 
 
+def placed_users(users: DataFrame, location: DataFrame) -> DataFrame:
+    """Distinct users whose ratings can be enriched: all attributes known and the zip code found."""
+    states = location_states(location).filter(F.col("state").isNotNull() & F.col("zip_key").isNotNull()).select(F.col("zip_key").alias("zipcode"))
+    known = complete_rows(decode_user_codes(users)).join(states, "zipcode", "left_semi")
+    return known.select("user_id", "gender", "age", "occupation", "zipcode").distinct()
+
+
 def complete_rows(df: DataFrame) -> DataFrame:
     """Rows without a NULL in any column, as explicit null-rejecting filters."""
     return df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in df.columns]))

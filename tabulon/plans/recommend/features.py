@@ -11,6 +11,7 @@ from ...sources.storage import create_table_as
 from ..ratings import genre_labels
 
 DEMOGRAPHIC_ATTRIBUTES = ["gender", "age", "occupation", "zipcode"]
+STORED_COLUMNS = ["user_id", "movie_id", "title", "genres", "rating", "side"]
 
 
 def split_ratings(e: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
@@ -69,21 +70,26 @@ class RecommenderModel:
         return cls.from_split(split_ratings(e, test_size, seed), hot_rows)
 
     @classmethod
-    def from_split(cls, split: DataFrame, hot_rows: int = 2_000) -> "RecommenderModel":
-        """Build from enriched rows that already carry a 'train' / 'test' side column."""
-        e = split.drop("side")
-        tg = title_genres(e)
-        return cls(split=split, train=training_ratings(split), title_genres=tg,
-                   genre_sizes=genre_set_sizes(tg), users=user_demographics(e), hot_rows=hot_rows)
+    def from_split(cls, split: DataFrame, hot_rows: int = 2_000, users: DataFrame | None = None) -> "RecommenderModel":
+        """Build from enriched rows that already carry a 'train' / 'test' side column.
+
+        With ``users`` given, the rows need not carry the users' attributes."""
+        tg = title_genres(split)
+        return cls(split=split, train=training_ratings(split), title_genres=tg, genre_sizes=genre_set_sizes(tg),
+                   users=user_demographics(split) if users is None else users, hot_rows=hot_rows)
 
     def stored(self, path: str, training: bool = True) -> "RecommenderModel":
         """Write the split rows once as parquet under ``path`` and rebuild the model on
         the stored copy: every branch of a scoring plan then scans that table (with
         column pruning) instead of recomputing the enrichment joins, and lineage is cut.
+        Users are a table of their own, so their attributes aren't repeated on every row;
+        of ``users``, only those with a row are kept.
 
         With ``training``, the mean training ratings and the titles' genres are stored too,
         for plans that read them in several branches."""
-        model = RecommenderModel.from_split(create_table_as(self.split, f"{path}/split"), self.hot_rows)
+        split = create_table_as(self.split.select(*STORED_COLUMNS), f"{path}/split")
+        users = create_table_as(self.users.join(split.select("user_id").distinct(), "user_id", "left_semi"), f"{path}/users")
+        model = RecommenderModel.from_split(split, self.hot_rows, users)
         if not training:
             return model
         genres = create_table_as(model.title_genres, f"{path}/title_genres")

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ...operators.changes import rank_keys
 from ...session import new_run_dir
 from ...sources.storage import create_table_as, write_tables
 from ...sources.tables import scan_table
-from ..ratings import DECODE_USER_CODES_SQL, ENRICHED_SQL, decode_user_codes, enriched
+from ..ratings import (DECODE_USER_CODES_SQL, ENRICHED_SQL, decode_user_codes, enrich_ratings, enriched, placed_users,
+                       read_rating_sources)
 from .evaluate import best_configuration, holdout_evaluation
-from .features import RecommenderModel, rating_lists, user_demographics
+from .features import RecommenderModel, rating_lists, split_ratings, training_ratings, user_demographics
 from .hits import recommendation_hits
 from .neighbours import similar_titles
 from .newcomers import new_user_recommendations
@@ -22,20 +27,58 @@ from .similarity import blend_similarity, genre_similarity, item_similarity
 from .users import demographic_similarity_summary, similar_users
 
 
-def fit(spark, root, training: bool = True) -> RecommenderModel:
-    """Split the enriched rows and store the model inputs once for the job."""
-    return RecommenderModel.fit(enriched(spark, root)).stored(new_run_dir(spark, "recommender"), training)
+def fit(spark, root, training: bool = True, titles: DataFrame | None = None) -> RecommenderModel:
+    """Split the enriched rows and store the model inputs once for the job.
+
+    With ``titles`` (title, number), the model holds numbers in place of titles."""
+    ratings, movies, users, location = read_rating_sources(spark, root)
+    if titles is not None:
+        movies = movies.join(titles, "title").select("movie_id", F.col("number").alias("title"), "genres")
+    model = RecommenderModel.fit(enrich_ratings(ratings, movies, users, location))
+    return replace(model, users=placed_users(users, location)).stored(new_run_dir(spark, "recommender"), training)
+
+
+def fit_numbered(spark, root, training: bool = True) -> tuple[RecommenderModel, DataFrame]:
+    """The model with numbers in place of titles, and the titles (title, number).
+
+    Numbers follow the code-point order of the titles, so they rank and pair alike, but ratings and
+    pairs of titles are moved without long texts."""
+    movies = scan_table(spark, root, "movies").select("title").filter("title IS NOT NULL").distinct()
+    titles = create_table_as(rank_keys(movies, "title", "number"), new_run_dir(spark, "titles"))
+    return fit(spark, root, training, titles), titles
+
+
+def named(df: DataFrame, titles: DataFrame, *columns: str) -> DataFrame:
+    """``df`` with titles in place of their numbers in the given columns."""
+    out = df
+    for c in columns:
+        out = out.join(titles.select(F.col("number").alias(c), F.col("title").alias("_name")), c).drop(c).withColumnRenamed("_name", c)
+    return out.select(*df.columns)
+
+
+def with_titles(job, *columns: str, training: bool = True):
+    """Run ``job`` on the numbered model and name the titles in ``columns`` of its result."""
+    def run(spark, root):
+        m, titles = fit_numbered(spark, root, training)
+        return named(job(m), titles, *columns)
+    return run
+
+
+PAIR = ("title_a", "title_b")
+run_genre_similarity = with_titles(genre_similarity, *PAIR, training=False)
+run_item_similarity = with_titles(item_similarity, *PAIR)
+run_blend_similarity = with_titles(lambda m: blend_similarity(m, 0.4, 0.6), *PAIR)
+run_similar_titles = with_titles(similar_titles, "title", "similar_title")
 
 
 def run_split_ratings(spark, root):
-    m = fit(spark, root, training=False)
-    return m.split.select("user_id", "movie_id", "title", "rating", "side")
+    return split_ratings(enriched(spark, root)).select("user_id", "movie_id", "title", "rating", "side")
 
 
-def run_rating_matrix(spark, root): return rating_lists(fit(spark, root, training=False).train)
-def run_genre_similarity(spark, root): return genre_similarity(fit(spark, root, training=False))
-def run_item_similarity(spark, root): return item_similarity(fit(spark, root))
-def run_blend_similarity(spark, root): return blend_similarity(fit(spark, root), 0.4, 0.6)
+def run_rating_matrix(spark, root):
+    """All rows of a user are brought together once, for the means and for the lists."""
+    split = split_ratings(enriched(spark, root)).filter("side = 'train'").select("user_id", "title", "rating", "side")
+    return rating_lists(training_ratings(split.repartition("user_id")))
 
 
 def rating_users(spark, root):
@@ -51,11 +94,7 @@ def run_demographic_similarity_summary(spark, root):
 
 
 def _predict(name, prediction):
-    def job(spark, root):
-        m = fit(spark, root)
-        return predictions(m, m.test_pairs(), prediction(), NEEDS[name])
-    job.__name__ = f"run_predict_{name}"
-    return job
+    return with_titles(lambda m: predictions(m, m.test_pairs(), prediction(), NEEDS[name]), "title")
 
 
 run_predict_content = _predict("content", content_prediction)
@@ -70,38 +109,37 @@ run_predict_three_way = _predict("three_way", lambda: three_way_prediction(0.4,
 
 def run_holdout_evaluation(spark, root):
     """Score the eighteen configurations, write the metrics table, return it."""
-    metrics = holdout_evaluation(fit(spark, root))
+    metrics = holdout_evaluation(fit_numbered(spark, root)[0])
     path = write_tables(spark, "holdout_evaluation", {"metrics": metrics})["metrics"]
     return spark.read.parquet(path)
 
 
 def run_top_n_recommendations(spark, root):
     """Write the top-10 table for every rating user and method, return it."""
-    recs = top_n_recommendations(fit(spark, root), 10)
+    m, titles = fit_numbered(spark, root)
+    recs = named(top_n_recommendations(m, 10), titles, "title")
     path = write_tables(spark, "top_n_recommendations", {"recommendations": recs})["recommendations"]
     return spark.read.parquet(path)
 
 
-def run_similar_titles(spark, root): return similar_titles(fit(spark, root))
-
-
 def run_evaluate_recommendations(spark, root):
     """Rank the titles for every user, then compare the stored lists with the holdout."""
-    m = fit(spark, root)
+    m, _ = fit_numbered(spark, root)
     lists = create_table_as(top_n_recommendations(m, 10), new_run_dir(spark, "evaluated_recommendations"))
     return recommendation_hits(m, lists, [name for name, *_ in METHODS])
 
 
 def run_train_rating_model(spark, root):
     """Fit and store the offsets model, then predict every holdout pair with the stored model."""
-    m = fit(spark, root, training=False)
+    m, titles = fit_numbered(spark, root, training=False)
     model = fit_offsets(m.split.filter(F.col("side") == "train"), new_run_dir(spark, "rating_model"))
-    return model.predict(m.test_pairs())
+    return named(model.predict(m.test_pairs()), titles, "title")
 
 
 def run_new_user_recommendations(spark, root):
     """Write the top-10 table of the registered users whom no rating describes, return it."""
-    recs = new_user_recommendations(fit(spark, root), decode_user_codes(scan_table(spark, root, "users")))
+    m, titles = fit_numbered(spark, root)
+    recs = named(new_user_recommendations(m, decode_user_codes(scan_table(spark, root, "users"))), titles, "title")
     path = write_tables(spark, "new_user_recommendations", {"recommendations": recs})["recommendations"]
     return spark.read.parquet(path)
 
@@ -111,13 +149,14 @@ def run_recommend_with_best_predictor(spark, root):
 
     The metrics are written first, and the winner read from them decides what is computed next.
     """
-    m = fit(spark, root)
+    m, titles = fit_numbered(spark, root)
     metrics = write_tables(spark, "best_predictor", {"metrics": holdout_evaluation(m)})["metrics"]
     name, *weights = best_configuration(spark.read.parquet(metrics))
     train_only = next(only for method, _, only in METHODS if method == name)
     recs = top_n_recommendations(m, 10, [(name, tuple(w for w in weights if w is not None) or None, train_only)])
-    named = [F.lit(w).cast("double").alias(c) for c, w in zip(("w_content", "w_item", "w_demographic"), weights)]
-    recs = recs.select(F.col("method").alias("predictor"), *named, "user_id", "rank", "title", "score")
+    used = [F.lit(w).cast("double").alias(c) for c, w in zip(("w_content", "w_item", "w_demographic"), weights)]
+    recs = recs.select(F.col("method").alias("predictor"), *used, "user_id", "rank", "title", "score")
+    recs = named(recs, titles, "title")
     path = write_tables(spark, "best_predictor", {"recommendations": recs})["recommendations"]
     return spark.read.parquet(path)
 

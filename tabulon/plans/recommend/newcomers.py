@@ -46,6 +46,7 @@ def rank_for_profiles(model: RecommenderModel, users: DataFrame, n: int = 10, de
     held = create_table_as(held, f"{run}/values")
     first = [r.title for r in model.train.select("title").distinct().orderBy("title").limit(n).collect()]  # n titles
 
+    titles_type = f"array<{model.train.schema['title'].dataType.simpleString()}>"
     by_sum = Window.partitionBy(*VALUE).orderBy(F.desc("S"), "title")
     by_score = Window.partitionBy("profile").orderBy(F.desc("score"), "title")
     done = []
@@ -54,8 +55,8 @@ def rank_for_profiles(model: RecommenderModel, users: DataFrame, n: int = 10, de
         lists = top.groupBy(*VALUE).agg(F.collect_list("title").alias("titles"), F.max(F.when(F.col("place") == depth, F.col("S"))).alias("last"))
         asked = pending.join(held, "profile", "left").join(lists, VALUE, "left")
         bound = asked.groupBy("profile").agg(F.coalesce(F.sum("last"), F.lit(0.0)).alias("bound"))
-        always = F.array(*map(F.lit, first)).cast("array<string>")  # where all sums are 0, the smallest titles are best
-        seen = asked.select("profile", "weight", F.explode(F.concat(always, F.coalesce("titles", F.array().cast("array<string>")))).alias("title")).distinct()
+        always = F.array(*map(F.lit, first)).cast(titles_type)  # where all sums are 0, the smallest titles are best
+        seen = asked.select("profile", "weight", F.explode(F.concat(always, F.coalesce("titles", F.array().cast(titles_type)))).alias("title")).distinct()
         total = (seen.join(held, "profile", "left").join(sums, [*VALUE, "title"], "left")
                  .groupBy("profile", "weight", "title").agg(F.coalesce(F.sum("S"), F.lit(0.0)).alias("total")))
         score = F.round(F.when(F.col("weight") > 0, F.col("total") / F.col("weight")).otherwise(0.0), 9)

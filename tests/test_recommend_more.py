@@ -5,8 +5,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tabulon.plans.ratings import enriched
 from tabulon.plans.recommend import jobs
-from tabulon.plans.recommend.features import RecommenderModel
+from tabulon.plans.recommend.features import RecommenderModel, user_demographics
 from tabulon.plans.recommend.hits import recommendation_hits
 from tabulon.plans.recommend.offsets import RatingOffsets, fit_offsets
 
@@ -49,3 +50,14 @@ def test_model_without_ratings_predicts_zero(spark, tmp_path):
     train = spark.createDataFrame([], "user_id long, title string, genres string, rating int")
     pairs = spark.createDataFrame([(1, "A"), (1, "A"), (2, None)], "user_id long, title string")
     assert sorted(r.prediction for r in fit_offsets(train, str(tmp_path)).predict(pairs).collect()) == [0.0, 0.0]
+
+
+def test_numbered_titles_rank_like_titles_and_rows_carry_no_long_texts(spark, odd):
+    model, titles = jobs.fit_numbered(spark, odd)
+    assert dict(model.split.dtypes) == {"user_id": "bigint", "movie_id": "bigint", "title": "bigint", "genres": "string", "rating": "int", "side": "string"}
+    names = [r.title for r in titles.orderBy("number").collect()]
+    assert names == sorted(names) and len(set(names)) == len(names)
+    plain = jobs.fit(spark, odd)
+    assert jobs.named(model.train, titles, "title").exceptAll(plain.train).isEmpty() and model.train.count() == plain.train.count()
+    assert model.users.exceptAll(user_demographics(enriched(spark, odd))).isEmpty()
+    assert user_demographics(enriched(spark, odd)).exceptAll(model.users).isEmpty()
