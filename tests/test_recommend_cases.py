@@ -1,6 +1,7 @@
 import json
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -115,6 +116,26 @@ def test_top_n_matches_scoring_every_pair(spark):
     assert ((a["score"] - b["score"]).abs() < 1e-9).all()
 
 
+def test_best_titles_added_in_blocks_equal_sorting_all():
+    rng = random.Random(4)
+    best, scores = rank.Best(6, 3), {}
+    for block in range(8):
+        new = [(u, 5 * block + t, rng.randint(0, 9) / 2) for u in range(6) for t in range(5) if rng.random() < 0.4 and (u + block) % 3]
+        scores |= {(u, t): s for u, t, s in new}
+        best.add(*(np.array(c) for c in zip(*new)))
+    for u in range(6):
+        want = sorted((-s, t) for (v, t), s in scores.items() if v == u)[:3]
+        assert sorted((-s, t) for v, t, s in zip(best.user, best.title, best.score) if v == u)[:3] == want
+
+
+def test_similar_titles_are_stored_as_packed_numbers(spark, worked_case, tmp_path):
+    catalogue = rank.RankedCatalogue.store(worked_case, METHODS[1:2], str(tmp_path))
+    types = dict(catalogue.packed.dtypes)
+    assert types["similar"] == "array<int>" and types["similarity"] == "array<double>"
+    rows = {r.tix: dict(zip(r.similar, r.similarity)) for r in catalogue.packed.filter("tin").collect()}
+    assert rows[0] == pytest.approx({0: 1.0, 1: 0.740797, 2: 0.279372}, abs=1e-6)
+
+
 def test_holdout_metrics_match_a_direct_count(spark):
     model = RecommenderModel.from_split(_random_split(spark, seed=11), hot_rows=2)
     metrics = {(r.predictor, r.w_content, r.w_item, r.w_demographic): r
