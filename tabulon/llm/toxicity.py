@@ -196,11 +196,19 @@ def score(docs: DataFrame, learned: tuple[CharacterModel, dict[str, float], tupl
             .select("doc_id", (1 / (1 + F.exp(-(F.col("evidence") * slope + offset)))).alias("score")))
 
 
+def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents with their label.
+
+    Only the labels of a partition are held in memory, so the long texts are sent once and never sorted.
+    """
+    return docs.join(labels.hint("shuffle_hash"), "doc_id")
+
+
 def run_toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; a quarter of the ids is held out from training."""
     docs = read_documents(spark, tables_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = read_documents(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    learned = learn(docs.filter(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    learned = learn(with_labels(docs.filter(~held_out).select("doc_id", "text"), labels))
     return score(docs, learned).select("doc_id", held_out.alias("held_out"), "score",
                                        F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
