@@ -137,11 +137,11 @@ def test_passages_around_a_common_line_and_near_copies_are_all_found(spark):
 
 
 def test_holders_of_a_key_are_shuffled_once(spark):
-    rows = spark.createDataFrame([(1, 7, 0), (1, 3, 5), (1, 9, 2), (2, 7, 1), (3, 4, 1), (3, 4, 6)], "key bigint, doc_id bigint, at int")
+    rows = spark.createDataFrame([(1, 7, 0), (1, 3, 5), (1, 3, 8), (1, 9, 2), (2, 7, 1), (3, 4, 1), (3, 4, 6)], "key bigint, doc_id bigint, at int")
     found = passages.with_first_holder(rows, "at")
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Join" not in plan
-    assert {tuple(r) for r in found.collect()} == {(1, d, at, 3, 5) for d, at in ((7, 0), (3, 5), (9, 2))}
+    assert {tuple(r) for r in found.collect()} == {(1, d, at, 3, 5) for d, at in ((7, 0), (3, 5), (3, 8), (9, 2))}
 
 
 def test_intermediate_tables_are_removed(spark, tmp_path, monkeypatch):
