@@ -8,7 +8,9 @@ its length, so any number of documents is packed as one set.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
@@ -16,21 +18,86 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from .alignment import byte_of_character
 from .common import read_documents, stored
 
 CAPACITY = 2048
-CACHED_WORDS = 800_000
+CACHED_WORDS = 150_000
 Pattern = dict[int, int]  # length -> pieces of that length in one sequence
 
 
+#: How the tokenizer cuts a text into pieces before it merges bytes.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: The same cut, for lines of printable ASCII and Latin letters.
+LATIN_PIECE = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ž]+|[0-9]|[^\sa-z0-9ß-öø-ž]+")
+LATIN_WORDS = re.compile(r"[!-~À-ÖØ-öø-įı-ň\u014a-ž\n]+")
+
+
+@cache
+def word_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 @cache
-def word_tokenizer(path: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
-    """A tokenizer and the ids of words seen so far, kept for the life of a worker."""
-    return Tokenizer.from_file(path), {}
+def known_words(path: str) -> dict[bytes, bytes]:
+    """Ids of words seen so far, kept for the life of a worker."""
+    return {}
+
+
+@cache
+def latin_encoder(path: str) -> tuple[tiktoken.Encoding, np.ndarray] | None:
+    """(encoder, whether a token ends a piece) for pieces with a space behind each, or None.
+
+    The space stands for the mark that the vocabulary puts at the end of a piece.  A tokenizer
+    that cuts its texts otherwise, or whose ids don't follow the order of its merges, has none.
+    """
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    model, mark = spec["model"], spec["model"].get("end_of_word_suffix")
+    cuts = [p.get("pattern", {}).get("Regex") for p in (spec["pre_tokenizer"] or {}).get("pretokenizers", [])]
+    merged = [model["vocab"]["".join(m)] for m in model.get("merges", [])] if mark else []
+    steps = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
+    if not merged or merged != sorted(merged) or cuts != [PIECES, None] or steps != ["NFC", "Replace", "Lowercase"]:
+        return None
+    of, special = byte_of_character(), {t["content"] for t in spec["added_tokens"]}
+    tokens = {bytes(of[c] for c in t.removesuffix(mark)) + b" " * t.endswith(mark): i for t, i in model["vocab"].items() if t not in special}
+    ends = np.zeros(max(tokens.values()) + 1, bool)
+    ends[[i for t, i in tokens.items() if t.endswith(b" ")]] = True
+    return tiktoken.Encoding("pieces", pat_str=r"[^ \n]+ ", mergeable_ranks=tokens, special_tokens={}), ends
+
+
+def encode_latin(words: str, encoder: tiktoken.Encoding, ends: np.ndarray) -> list[bytes]:
+    """Little-endian 32-bit ids of each line of ``words``, which LATIN_WORDS matches."""
+    pieces = LATIN_PIECE.sub(r"\g<0> ", words.lower())
+    ids = encoder.encode_to_numpy(pieces)
+    last = np.cumsum([w.count(" ") for w in pieces.split("\n")]) - 1
+    past = (4 * (np.flatnonzero(ends[ids])[last] + 1)).tolist()
+    raw = ids.astype("<u4").tobytes()
+    return [raw[a:b] for a, b in zip([0, *past], past)]
+
+
+def encode_words(words: list[bytes], path: str) -> Iterator[tuple[bytes, bytes]]:
+    """(word, ids) of each word; names of special tokens and other scripts are left to the tokenizer."""
+    def is_latin(text: str) -> bool:
+        return "<|" not in text and LATIN_WORDS.fullmatch(text) is not None
+
+    latin, other, encoder = words, [], latin_encoder(path)
+    if not encoder:
+        latin, other = [], words
+    elif not is_latin(b"\n".join(words).decode()):
+        latin, other = [], []
+        for word in words:
+            (latin if is_latin(word.decode()) else other).append(word)
+    if latin:
+        yield from zip(latin, encode_latin(b"\n".join(latin).decode(), *encoder))
+    if other:
+        for word, coded in zip(other, word_tokenizer(path).encode_batch_fast([w.decode() for w in other], add_special_tokens=False)):
+            yield word, b"".join(i.to_bytes(4, "little") for i in coded.ids)
 
 
 def encode_texts(texts: list[str | None], path: str) -> list[bytes]:
@@ -40,14 +107,12 @@ def encode_texts(texts: list[str | None], path: str) -> list[bytes]:
     is encoded once and texts are put together from their words.  It ignores case, except
     in the names of its special tokens.
     """
-    tokenizer, known = word_tokenizer(path)
+    known = known_words(path)
     raw = [(t or "").encode("utf-8", "replace") for t in texts]
     split = [(t if b"<|" in t else t.lower()).split() for t in raw]
     if len(known) > CACHED_WORDS:
         known.clear()
-    new = [w for w in set().union(*split) if w not in known]
-    for word, coded in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-        known[word] = b"".join(i.to_bytes(4, "little") for i in coded.ids)
+    known.update(encode_words([w for w in set().union(*split) if w not in known], path))
     return [b"".join(map(known.__getitem__, words)) for words in split]
 
 

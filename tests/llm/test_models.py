@@ -86,6 +86,25 @@ def test_token_pieces_equal_the_tokenizer_and_fill_sequences(spark):
     assert packing.pack(packing.tokenize(docs.limit(0), packing.default_tokenizer())).count() == 0
 
 
+def test_latin_words_are_encoded_together_as_by_the_tokenizer(monkeypatch):
+    path, draw = packing.default_tokenizer(), random.Random(7)
+    tokenizer = Tokenizer.from_file(path)
+    letters = "abcdefghijklmnopqrstuvwxyzEST'',.!&<|>0129éÈßçÿŸſł"
+    latin = ["".join(draw.choices(letters, k=draw.randint(1, 14))).replace("<|", "<") for _ in range(5_000)]
+    latin += ["don't", "'LL'd''s", "a" * 300, "!" * 300, *tokenizer.get_vocab()]
+    latin = [w.removesuffix("</w>") for w in latin if "<|" not in w and packing.LATIN_WORDS.fullmatch(w.removesuffix("</w>"))]
+    other = ["İstanbul", "Σας", "e\u0301t", "日本語", "a\u00a0b", "x\x01y", "<|endoftext|>", "ŉ", "K"]
+
+    def ids(text):
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    texts = [" ".join(latin), " \t\n", None, *other, " ".join(other)]
+    assert packing.encode_texts(texts, path) == [ids(t or "") for t in texts]
+    monkeypatch.setattr(packing, "word_tokenizer", None)  # not needed for these
+    packing.known_words(path).clear()
+    assert packing.encode_texts(latin, path) == [ids(w) for w in latin]
+
+
 def test_bin_completion_places_every_piece():
     for seed in range(40):
         draw = random.Random(seed)
