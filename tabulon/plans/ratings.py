@@ -10,6 +10,7 @@ of a broadcast or split by skew-join handling.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -186,6 +187,26 @@ def head_tail(e: DataFrame, order_by=("user_id", "movie_id", "rating", "state"),
     return head.unionByName(tail).select("part", F.col("position").cast("int"), *ENRICHED_COLUMNS)
 
 
+def enriched_ends(ratings: DataFrame, *others: DataFrame, k: int = 5, tries: Sequence[int] = (10_000, 100_000)) -> DataFrame:
+    """Enriched rows of the users with the smallest and the largest ids, at least ``k`` of each if there are so many.
+
+    The ids of all ratings are read to find the users of the first and last rows, and only their
+    ratings are joined.  If too few of these rows are complete, the next number of ``tries`` is
+    taken, and in the end all ratings are joined.
+    """
+    ids = ratings.select("user_id").filter("user_id IS NOT NULL")
+    for rows in tries:
+        low = ids.orderBy("user_id").limit(rows).agg(F.max("user_id")).first()[0]
+        high = ids.orderBy(F.desc("user_id")).limit(rows).agg(F.min("user_id")).first()[0]
+        if low is None or low >= high:
+            break
+        first, last = F.col("user_id") <= low, F.col("user_id") >= high
+        ends = enrich_ratings(ratings.filter(first | last), *others)
+        if min(ends.agg(F.count_if(first), F.count_if(last)).first()) >= k:
+            return ends
+    return enrich_ratings(ratings, *others)
+
+
 # ---- genre and title-word tokens --------------------------------------------------------
 
 def genre_labels(genres_col):
@@ -234,6 +255,10 @@ def run_build_enriched_ratings(spark, root):
     return create_table_as(enriched(spark, root), path)
 
 
+def run_head_tail(spark, root):
+    return head_tail(enriched_ends(*read_rating_sources(spark, root)))
+
+
 def _on_enriched(fn):
     def job(spark, root):
         return fn(enriched(spark, root))
@@ -262,7 +287,6 @@ run_states_ranked_by_users = _on_enriched(states_ranked_by_users)
 run_titles_ranked_by_average = _on_enriched(titles_ranked_by_average)
 run_titles_ranked_by_ratings = _on_enriched(titles_ranked_by_ratings)
 run_users_ranked_by_activity = _on_enriched(users_ranked_by_activity)
-run_head_tail = _on_enriched(head_tail)
 run_genre_vocabulary = _on_enriched(genre_vocabulary)
 run_genre_rating_counts = _on_enriched(genre_rating_counts)
 run_title_word_frequencies = _on_enriched(title_word_frequencies)

@@ -68,3 +68,23 @@ def test_ratings_are_not_sorted_or_moved_with_titles(spark, sf0001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     joins = [line for line in plan.splitlines() if "Join" in line]
     assert "ShuffledHashJoin [movie_id" in joins[0] and "ShuffledHashJoin [user_id" in joins[1]
+
+
+def test_only_users_at_both_ends_are_joined_for_the_first_and_last_rows(spark):
+    _, m, _, loc = _tiny(spark)
+    r = spark.createDataFrame([(u, 10, 1 + u % 5, 0) for u in range(1, 101)] + [(None, 10, 1, 0)], RATINGS)
+
+    def users(known):
+        return spark.createDataFrame([(u, "F", 1, 12, "00501" if known(u) else "9") for u in range(1, 101)], USERS)
+
+    def ends(known):
+        e = ratings.enriched_ends(r, m, users(known), loc, tries=(10, 20))
+        want = ratings.head_tail(ratings.enrich_ratings(r, m, users(known), loc))
+        assert sorted(map(tuple, ratings.head_tail(e).collect())) == sorted(map(tuple, want.collect())) and want.count() == 10
+        return e.count()
+
+    assert ends(lambda u: True) == 20
+    assert ends(lambda u: u % 2 == 0) == 10
+    assert ends(lambda u: u > 6) == 34  # too few complete rows among the first ten, so twenty are taken
+    assert ends(lambda u: u > 30) == 70  # and here all
+    assert ratings.enriched_ends(r.limit(0), m, users(bool), loc).count() == 0
